@@ -1,0 +1,33 @@
+"""Joins against small dimension tables.
+
+A dimension is broadcast only after its size has been checked: the check
+reads at most ``max_rows + 1`` rows, so it stays cheap even when the table
+turns out to be large. Past the limit the join falls back to a shuffle join,
+which Spark's adaptive execution may still turn into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension when it is small."""
+    return facts.join(broadcast_if_small(dimension, max_rows), on=on, how=how)
