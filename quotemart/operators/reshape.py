@@ -103,6 +103,7 @@ def pivot(
     then_value=1,
     else_value=0,
     distinct: bool = False,
+    extra=(),
 ) -> DataFrame:
     """One aggregate column per listed value: ``agg(case when column <cmp> value
     then then_value else else_value end)``, grouped by ``group_by``.
@@ -110,7 +111,8 @@ def pivot(
     Cells with no matching row aggregate ``else_value``; values outside the
     list are counted nowhere. Unlike ``GroupedData.pivot`` this works with any
     comparison and never yields NULL for an absent value. Output names are
-    ``prefix + value + suffix``, slugified when ``alias`` is true.
+    ``prefix + value + suffix``, slugified when ``alias`` is true. ``extra``
+    aggregates are computed in the same pass and follow the pivoted columns.
     """
     if cmp not in _COMPARISONS:
         raise ValueError(f"unsupported comparison {cmp!r}")
@@ -125,4 +127,4 @@ def pivot(
         name = f"{prefix}{v}{suffix}"
         aggs.append(fn(cell).alias(slugify(name) if alias else name))
     keys = [group_by] if isinstance(group_by, str) else list(group_by)
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)

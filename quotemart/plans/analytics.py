@@ -14,6 +14,7 @@ doubles. Comparisons and rounding of ratios use the exact integers.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,17 +45,17 @@ def _mean(sum_col, count_col, scale: float = 1.0):
     return F.when(count_col > 0, sum_col.cast("double") / (count_col * F.lit(scale)))
 
 
-def analytics_moving_averages(fact: DataFrame) -> DataFrame:
-    """7, 30 and 90-row moving averages of close, the 30-row signal and volume ratio.
+def moving_average_stats(fact: DataFrame) -> DataFrame:
+    """Exact window sums and counts behind the moving averages, per fact row.
 
-    Frames hold the current row and up to n-1 earlier rows of the symbol by
-    trade date. ``signal_30d`` is ABOVE when close is strictly above its
-    30-row mean (ties and NULLs are BELOW); ``volume_ratio`` is volume over
-    its 30-row mean rounded half up to 2 places, NULL for a zero mean.
+    ``_s7``, ``_s30``, ``_s90`` sum the close in ten-thousandths over 7, 30 and
+    90 rows with counts ``_n7``, ``_n30``, ``_n90``; ``_v30`` and ``_m30`` sum
+    and count the volume over 30 rows. All frames are the current row and up
+    to n-1 earlier rows of the symbol by trade date.
     """
     units = _price_units("close_price")
     w7, w30, w90 = (_rows("symbol", "trade_date", n) for n in (7, 30, 90))
-    stats = fact.select(
+    return fact.select(
         "symbol",
         "trade_date",
         "close_price",
@@ -68,12 +69,28 @@ def analytics_moving_averages(fact: DataFrame) -> DataFrame:
         F.sum("volume").over(w30).alias("_v30"),
         F.count("volume").over(w30).alias("_m30"),
     )
-    above = units * F.col("_n30") > F.col("_s30")
+
+
+MOVING_AVERAGE_COLUMNS = (
+    "symbol",
+    "trade_date",
+    "close_price",
+    "volume",
+    "moving_7d_avg",
+    "moving_30d_avg",
+    "moving_90d_avg",
+    "signal_30d",
+    "volume_30d_avg",
+    "volume_ratio",
+)
+
+
+def with_moving_averages(stats: DataFrame) -> DataFrame:
+    """The averages, signal and volume ratio from ``moving_average_stats``,
+    keeping the exact helper columns."""
+    above = _price_units("close_price") * F.col("_n30") > F.col("_s30")
     return stats.select(
-        "symbol",
-        "trade_date",
-        "close_price",
-        "volume",
+        "*",
         _mean(F.col("_s7"), F.col("_n7"), PRICE_UNITS).alias("moving_7d_avg"),
         _mean(F.col("_s30"), F.col("_n30"), PRICE_UNITS).alias("moving_30d_avg"),
         _mean(F.col("_s90"), F.col("_n90"), PRICE_UNITS).alias("moving_90d_avg"),
@@ -84,6 +101,31 @@ def analytics_moving_averages(fact: DataFrame) -> DataFrame:
     )
 
 
+def analytics_moving_averages(fact: DataFrame) -> DataFrame:
+    """7, 30 and 90-row moving averages of close, the 30-row signal and volume ratio.
+
+    Frames hold the current row and up to n-1 earlier rows of the symbol by
+    trade date. ``signal_30d`` is ABOVE when close is strictly above its
+    30-row mean (ties and NULLs are BELOW); ``volume_ratio`` is volume over
+    its 30-row mean rounded half up to 2 places, NULL for a zero mean.
+    """
+    return with_moving_averages(moving_average_stats(fact)).select(*MOVING_AVERAGE_COLUMNS)
+
+
+def volume_spikes(fact: DataFrame, threshold=1) -> DataFrame:
+    """Days whose volume is above ``threshold`` times the 30-row mean volume.
+
+    Compared exactly on the integer sums (volume * n > threshold * sum), not
+    on the rounded ratio. NULL volume or mean is excluded.
+    """
+    factor = F.lit(Decimal(str(threshold)))
+    rows = with_moving_averages(moving_average_stats(fact))
+    spike = (F.col("volume") * F.col("_m30")).cast("decimal(38,0)") > factor * F.col("_v30")
+    return rows.where(F.col("_m30") > 0).where(spike).select(
+        "symbol", "trade_date", "volume", "volume_30d_avg", "volume_ratio"
+    )
+
+
 def annualised(stddev_col):
     return F.round(stddev_col * F.lit(math.sqrt(TRADING_DAYS_PER_YEAR)), 4)
 

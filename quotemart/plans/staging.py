@@ -126,7 +126,7 @@ def landing_lag(raw: DataFrame) -> DataFrame:
     first = flatten_bars(raw).groupBy("symbol", "trade_date").agg(
         F.min("ingestion_date").alias("first_loaded_at")
     )
-    micros = F.timestampdiff(
+    micros = F.timestamp_diff(
         "MICROSECOND", F.col("trade_date").cast("timestamp_ntz"), F.col("first_loaded_at")
     )
     return first.select(
