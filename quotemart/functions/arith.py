@@ -68,3 +68,28 @@ def ratio_half_up(numer: str, denom: str, places: int) -> Column:
         f"CAST((CAST({numer} AS DECIMAL(38,0)) * {2 * scale} + {denom}) "
         f"DIV (2 * NULLIF({denom}, 0)) AS DOUBLE) / {float(scale)}"
     )
+
+
+def _floor_div(a: Column, b: Column) -> Column:
+    """Exact ``a div b`` for non-negative integral decimals: the remainder is
+    taken off first, so the division leaves nothing to round."""
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
+
+
+def percent_half_up(numer: Column, denom: Column, places: int = 4) -> Column:
+    """``100 * numer / denom`` rounded half up (away from zero) to ``places``.
+
+    Both inputs are decimals with at most four places. The quotient is taken
+    on their exact integer ten-thousandths, so the rounding sees the exact
+    value rather than a quotient already rounded to the decimal type's scale.
+    Returns ``decimal(28, places)``; NULL when ``denom`` is 0 or either side is
+    NULL.
+    """
+    n = (numer * F.lit(10_000)).cast("decimal(38,0)")
+    d = F.nullif((denom * F.lit(10_000)).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    scaled = (F.abs(n) * F.lit(100 * 10**places)).cast("decimal(38,0)")
+    two_d = (F.abs(d) * F.lit(2)).cast("decimal(38,0)")
+    whole = _floor_div((scaled * F.lit(2) + F.abs(d)).cast("decimal(38,0)"), two_d)
+    signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
+    unit = F.lit(f"{10**-places:.{places}f}").cast(f"decimal({places + 1},{places})")
+    return (signed * unit).cast(f"decimal(28,{places})")

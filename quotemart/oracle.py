@@ -1,20 +1,26 @@
 """Reference SQL of the jobs, for DuckDB over the input tables.
 
-Each ``<job>.sql`` file beside the job's plan module states, as plain SQL
-over views named after the input tables, what that job returns. The test
-suite runs them in DuckDB and compares the results with the Spark jobs.
+Each plan module keeps, beside its code, top-level constants ``<JOB>_SQL``
+stating in plain SQL what the job of that name returns, over views named
+after the input tables. The test suite runs them in DuckDB and compares the
+results with the Spark jobs.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from quotemart.plans import analytics, checks, landing, monitoring, reports, staging, star
 
-_PLANS = Path(__file__).parent / "plans"
+_MODULES = (staging, star, analytics, landing, monitoring, checks, reports)
 
 
 def load_oracle_sql() -> dict[str, str]:
-    """Job name to reference SQL, one entry per ``.sql`` file of the plans package."""
-    return {p.stem: p.read_text() for p in sorted(_PLANS.glob("*.sql"))}
+    """Job name to reference SQL, from every ``<JOB>_SQL`` constant of the plans."""
+    found = {}
+    for module in _MODULES:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                found[attr[: -len("_SQL")].lower()] = value
+    return found
 
 
 ORACLE_SQL = load_oracle_sql()

@@ -214,3 +214,85 @@ def analytics_sector_performance(fact: DataFrame, companies: DataFrame) -> DataF
         F.sum("avg_sector_return").over(ytd).alias("ytd_cumulative_return"),
         F.rank().over(by_day).cast("int").alias("daily_sector_rank"),
     )
+
+
+# Reference SQL (DuckDB) of the analytics tables, built on the star CTEs.
+def _analytics_sql(body: str) -> str:
+    from quotemart.plans.star import STAR_CTES
+
+    return f"{STAR_CTES}{body}"
+
+
+MA_CTE = """,
+ma_stats AS (
+    SELECT symbol, trade_date, close_price, volume,
+        sum(CAST(close_price * 10000 AS BIGINT)) OVER w7 AS s7, count(close_price) OVER w7 AS n7,
+        sum(CAST(close_price * 10000 AS BIGINT)) OVER w30 AS s30, count(close_price) OVER w30 AS n30,
+        sum(CAST(close_price * 10000 AS BIGINT)) OVER w90 AS s90, count(close_price) OVER w90 AS n90,
+        sum(volume) OVER w30 AS v30, count(volume) OVER w30 AS m30
+    FROM fact
+    WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+           w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+           w90 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
+),
+ma AS (
+    SELECT symbol, trade_date, close_price, volume,
+        CASE WHEN n7 > 0 THEN CAST(s7 AS DOUBLE) / (n7 * 10000.0) END AS moving_7d_avg,
+        CASE WHEN n30 > 0 THEN CAST(s30 AS DOUBLE) / (n30 * 10000.0) END AS moving_30d_avg,
+        CASE WHEN n90 > 0 THEN CAST(s90 AS DOUBLE) / (n90 * 10000.0) END AS moving_90d_avg,
+        CASE WHEN CAST(close_price * 10000 AS BIGINT) * n30 > s30 THEN 'ABOVE' ELSE 'BELOW' END AS signal_30d,
+        CASE WHEN m30 > 0 THEN CAST(v30 AS DOUBLE) / m30 END AS volume_30d_avg,
+        CAST((CAST(volume AS HUGEINT) * m30 * 200 + v30) // (2 * nullif(v30, 0)) AS DOUBLE) / 100.0
+            AS volume_ratio,
+        v30, m30
+    FROM ma_stats
+)"""
+
+ANALYTICS_MOVING_AVERAGES_SQL = _analytics_sql(
+    MA_CTE
+    + """
+SELECT symbol, trade_date, close_price, volume, moving_7d_avg, moving_30d_avg, moving_90d_avg,
+       signal_30d, volume_30d_avg, volume_ratio
+FROM ma"""
+)
+
+VOLUME_SPIKES_SQL = _analytics_sql(
+    MA_CTE
+    + """
+SELECT symbol, trade_date, volume, volume_30d_avg, volume_ratio
+FROM ma WHERE m30 > 0 AND CAST(volume AS HUGEINT) * m30 > v30"""
+)
+
+ANALYTICS_VOLATILITY_SQL = _analytics_sql(
+    """,
+vol AS (
+    SELECT f.symbol, c.sector, f.trade_date, f.close_price, f.daily_return_pct,
+        round(stddev_samp(f.daily_return_pct) OVER (
+            PARTITION BY f.symbol ORDER BY f.trade_date
+            ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252), 4) AS volatility_30d_annualized,
+        round(stddev_samp(f.daily_return_pct) OVER (
+            PARTITION BY c.sector ORDER BY f.trade_date, f.symbol NULLS FIRST
+            ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252), 4) AS sector_volatility_30d_annualized
+    FROM fact f LEFT JOIN dim_company c ON c.company_key = f.company_key
+)
+SELECT *, coalesce(volatility_30d_annualized > 1.5 * sector_volatility_30d_annualized, false)
+    AS is_high_volatility
+FROM vol"""
+)
+
+ANALYTICS_SECTOR_PERFORMANCE_SQL = _analytics_sql(
+    """,
+daily AS (
+    SELECT c.sector, f.trade_date, CAST(year(f.trade_date) AS INTEGER) AS year,
+           CAST(month(f.trade_date) AS INTEGER) AS month, CAST(weekofyear(f.trade_date) AS INTEGER) AS week_of_year,
+           CASE WHEN count(f.daily_return_pct) > 0
+                THEN CAST(sum(f.daily_return_pct) AS DOUBLE) / count(f.daily_return_pct) END AS avg_sector_return,
+           CAST(sum(f.volume) AS BIGINT) AS total_sector_volume, count(*) AS stock_count
+    FROM fact f LEFT JOIN dim_company c ON c.company_key = f.company_key
+    GROUP BY ALL
+)
+SELECT *, sum(avg_sector_return) OVER (PARTITION BY sector, year ORDER BY trade_date) AS ytd_cumulative_return,
+       CAST(rank() OVER (PARTITION BY trade_date ORDER BY avg_sector_return DESC NULLS FIRST) AS INTEGER)
+           AS daily_sector_rank
+FROM daily"""
+)

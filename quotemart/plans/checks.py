@@ -168,3 +168,111 @@ def raise_on_error(report: DataFrame) -> None:
     if errors:
         listed = ", ".join(f"{r.check_name} ({r.failures})" for r in errors)
         raise QualityCheckFailed(f"quality checks failed: {listed}")
+
+
+# Reference SQL (DuckDB) of the checks.
+def _star_sql(body: str) -> str:
+    from quotemart.plans.star import STAR_CTES
+
+    return f"{STAR_CTES}\n{body}"
+
+
+CHECK_NOT_NULL_RAW_SYMBOL_SQL = "SELECT * FROM daily_prices_raw WHERE symbol IS NULL"
+CHECK_UNIQUE_REQUEST_ID_SQL = """
+SELECT request_id, count(*) AS n_records FROM fetch_log
+WHERE request_id IS NOT NULL GROUP BY request_id HAVING count(*) > 1"""
+CHECK_RELATIONSHIPS_SYMBOL_SQL = """
+SELECT f.symbol AS from_field FROM fetch_log f
+WHERE f.symbol IS NOT NULL AND NOT EXISTS (SELECT 1 FROM seed_companies s WHERE s.symbol = f.symbol)"""
+CHECK_ACCEPTED_OUTCOMES_SQL = f"""
+SELECT outcome AS value_field, count(*) AS n_records FROM fetch_log
+WHERE outcome IS NOT NULL AND outcome NOT IN ({", ".join(repr(v) for v in ACCEPTED_OUTCOMES)})
+GROUP BY outcome"""
+CHECK_RELATIONSHIPS_WHERE_BARS_SQL = _star_sql("""
+SELECT s.symbol AS id, CAST(NULL AS VARCHAR) AS right_id FROM stg s
+WHERE s.volume > 0 AND s.symbol IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM seed_companies c WHERE c.sector IS NOT NULL AND c.symbol = s.symbol)""")
+CHECK_UNIQUE_RUN_ATTEMPT_SQL = """
+SELECT run_id, symbol, attempt, count(*) AS n_records FROM fetch_log
+GROUP BY run_id, symbol, attempt HAVING count(*) > 1"""
+CHECK_ACCEPTED_RANGE_DAILY_RANGE_SQL = _star_sql("""
+SELECT price_id, symbol, trade_date, high_price, low_price, daily_range FROM fact WHERE daily_range < 0""")
+CHECK_NOT_ACCEPTED_CAP_SQL = """
+SELECT DISTINCT market_cap_category AS value_field FROM seed_companies
+WHERE market_cap_category IN ('', 'Unknown')"""
+CHECK_EXPRESSION_BAR_BOUNDS_SQL = _star_sql("""
+SELECT * FROM stg WHERE NOT (low_price <= close_price AND close_price <= high_price)""")
+CHECK_AT_LEAST_ONE_VOLUME_SQL = _star_sql("""
+SELECT symbol, count(volume) AS volume_count FROM stg GROUP BY symbol HAVING count(volume) = 0""")
+CHECK_NOT_CONSTANT_CLOSE_SQL = _star_sql("""
+SELECT symbol, count(DISTINCT close_price) AS distinct_closes FROM stg
+GROUP BY symbol HAVING count(DISTINCT close_price) = 1""")
+CHECK_NOT_EMPTY_SUB_INDUSTRY_SQL = """
+SELECT * FROM seed_companies WHERE trim(sub_industry, ' ') = ''"""
+CHECK_NOT_NULL_PROPORTION_RECORD_COUNT_SQL = """
+SELECT symbol, CAST(count(record_count) AS DOUBLE) / count(*) AS not_null_proportion FROM fetch_log
+GROUP BY symbol HAVING NOT (CAST(count(record_count) AS DOUBLE) / count(*) BETWEEN 0.5 AND 1)"""
+CHECK_SEQUENTIAL_TRY_NUMBER_SQL = """
+SELECT task_run_id, dag_id, task_id, run_id, try_number, previous_try_number FROM (
+    SELECT *, lag(try_number) OVER (PARTITION BY dag_id, task_id, run_id ORDER BY try_number)
+        AS previous_try_number
+    FROM task_runs)
+WHERE previous_try_number IS NOT NULL AND try_number <> previous_try_number + 1"""
+CHECK_EXCLUSIVE_TASK_RUNS_SQL = """
+WITH bounded AS (
+    SELECT task_run_id, dag_id, task_id, start_date, end_date,
+           lead(start_date) OVER (PARTITION BY dag_id, task_id ORDER BY start_date, end_date)
+               AS next_start_date
+    FROM task_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+)
+SELECT * FROM bounded
+WHERE start_date >= end_date OR (next_start_date IS NOT NULL AND end_date > next_start_date)
+UNION ALL
+SELECT task_run_id, dag_id, task_id, start_date, end_date, CAST(NULL AS TIMESTAMP) FROM task_runs
+WHERE start_date IS NULL OR end_date IS NULL"""
+CHECK_EQUAL_ROWCOUNT_BARS_SQL = _star_sql("""
+, a AS (SELECT symbol, count(*) AS count_a FROM stg GROUP BY symbol),
+b AS (SELECT symbol, count(*) AS count_b FROM fact GROUP BY symbol)
+SELECT coalesce(a.symbol, b.symbol) AS symbol, count_a, count_b, abs(count_a - count_b) AS diff_count
+FROM a FULL OUTER JOIN b ON a.symbol = b.symbol""").replace("\n, a AS", ",\na AS")
+CHECK_FEWER_ROWS_DATES_SQL = _star_sql("""
+SELECT count_a, count_b,
+       CASE WHEN count_a > count_b THEN count_a - count_b WHEN count_a = count_b THEN 1 ELSE 0 END
+           AS row_count_delta
+FROM (SELECT count(*) AS count_a FROM dim_date), (SELECT count(*) AS count_b FROM fact)""")
+CHECK_CARDINALITY_SYMBOLS_SQL = """
+WITH a AS (SELECT symbol AS value, count(*) AS num_rows FROM daily_prices_raw GROUP BY symbol),
+b AS (SELECT symbol AS value, count(*) AS num_rows FROM fetch_log GROUP BY symbol)
+(SELECT * FROM a EXCEPT SELECT * FROM b) UNION ALL (SELECT * FROM b EXCEPT SELECT * FROM a)"""
+CHECK_RECENCY_SYMBOLS_SQL = f"""
+SELECT symbol, max(ingestion_date) AS most_recent,
+       TIMESTAMP '{RECENCY_AS_OF}' - INTERVAL {RECENCY_DAYS} DAY AS threshold
+FROM daily_prices_raw GROUP BY symbol
+HAVING max(ingestion_date) < TIMESTAMP '{RECENCY_AS_OF}' - INTERVAL {RECENCY_DAYS} DAY"""
+QUALITY_REPORT_SQL = _star_sql("""
+, counts AS (
+    SELECT 'not_null_symbol_daily_prices_raw' AS check_name,
+           (SELECT count(*) FROM daily_prices_raw WHERE symbol IS NULL) AS failures
+    UNION ALL SELECT 'unique_company_key_dim_company', (SELECT count(*) FROM (
+        SELECT company_key FROM dim_company WHERE company_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null_company_key_dim_company', (SELECT count(*) FROM dim_company WHERE company_key IS NULL)
+    UNION ALL SELECT 'unique_symbol_dim_company', (SELECT count(*) FROM (
+        SELECT symbol FROM dim_company WHERE symbol IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null_symbol_dim_company', (SELECT count(*) FROM dim_company WHERE symbol IS NULL)
+    UNION ALL SELECT 'unique_date_key_dim_date', (SELECT count(*) FROM (
+        SELECT date_key FROM dim_date WHERE date_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null_date_key_dim_date', (SELECT count(*) FROM dim_date WHERE date_key IS NULL)
+    UNION ALL SELECT 'unique_price_id_fact_daily_prices', (SELECT count(*) FROM (
+        SELECT price_id FROM fact WHERE price_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null_price_id_fact_daily_prices', (SELECT count(*) FROM fact WHERE price_id IS NULL)
+    UNION ALL SELECT 'not_null_close_price_fact_daily_prices', (SELECT count(*) FROM fact WHERE close_price IS NULL)
+    UNION ALL SELECT 'relationships_company_key_fact_daily_prices', (SELECT count(*) FROM fact f
+        WHERE f.company_key IS NOT NULL AND f.company_key NOT IN (SELECT company_key FROM dim_company WHERE company_key IS NOT NULL))
+    UNION ALL SELECT 'relationships_date_key_fact_daily_prices', (SELECT count(*) FROM fact f
+        WHERE f.date_key IS NOT NULL AND f.date_key NOT IN (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL))
+)
+SELECT check_name, failures,
+       CASE WHEN check_name = 'relationships_date_key_fact_daily_prices' THEN 'warn' ELSE 'error' END AS severity,
+       CASE WHEN failures = 0 THEN 'pass'
+            WHEN check_name = 'relationships_date_key_fact_daily_prices' THEN 'warn' ELSE 'error' END AS status
+FROM counts""").replace("\n, counts AS", ",\ncounts AS")

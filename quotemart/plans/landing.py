@@ -180,3 +180,41 @@ def union_landing(raw: DataFrame, responses: DataFrame) -> DataFrame:
         [("daily_prices_raw", raw), ("api_responses", responses)],
         source_column_name="source_relation",
     )
+
+
+# Reference SQL (DuckDB) of screening and landing.
+SCREEN_PAYLOADS_SQL = """
+WITH s AS (
+    SELECT file_path, body, split_part(regexp_extract(file_path, '[^/]*$'), '_', 1) AS symbol,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_keys(body) END AS k
+    FROM api_responses
+),
+r AS (
+    SELECT *, CASE WHEN k IS NULL THEN 'unreadable'
+                   WHEN list_contains(k, 'Error Message') THEN 'error_message'
+                   WHEN list_contains(k, 'Note') THEN 'note'
+                   WHEN list_contains(k, 'Information') THEN 'information'
+                   WHEN NOT list_contains(k, 'Time Series (Daily)') THEN 'missing_series' END AS reason
+    FROM s
+)
+SELECT file_path, symbol, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL
+            THEN CAST(len(json_keys(json_extract(body, '$."Time Series (Daily)"'))) AS INTEGER) END AS bar_count
+FROM r"""
+
+LAND_PAYLOADS_SQL = """
+SELECT symbol, fetched_at AS ingestion_date, body AS api_response
+FROM (""" + SCREEN_PAYLOADS_SQL + """) s JOIN api_responses a USING (file_path)
+WHERE s.status = 'accepted'"""
+
+INGEST_SUMMARY_SQL = """
+SELECT status, count(*) AS response_count, count(DISTINCT symbol) AS symbol_count,
+       CASE WHEN status = 'accepted' THEN CAST(sum(bar_count) AS BIGINT) END AS bar_count
+FROM (""" + SCREEN_PAYLOADS_SQL + """) GROUP BY status"""
+
+UNION_LANDING_SQL = """
+SELECT 'daily_prices_raw' AS source_relation, symbol, ingestion_date, api_response,
+       CAST(NULL AS VARCHAR) AS file_path, CAST(NULL AS TIMESTAMP) AS fetched_at, CAST(NULL AS VARCHAR) AS body
+FROM daily_prices_raw
+UNION ALL
+SELECT 'api_responses', NULL, NULL, NULL, file_path, fetched_at, body FROM api_responses"""

@@ -186,3 +186,89 @@ def haversine_distance(points: DataFrame) -> DataFrame:
         haversine(*args, unit="mi").alias("distance_mi"),
         haversine(*args, unit="km").alias("distance_km"),
     )
+
+
+# Reference SQL (DuckDB) of the monitoring jobs.
+_REQUESTS_CTE = "WITH requests AS (SELECT DISTINCT ON (request_id) * FROM fetch_log)"
+_URL_HOST_SQL = (
+    "split_part(split_part(replace(replace(replace(request_url, 'android-app://', ''), "
+    "'http://', ''), 'https://', ''), '/', 1), '?', 1)"
+)
+
+
+def _param_sql(name: str) -> str:
+    return f"nullif(split_part(split_part(request_url, '{name}=', 2), '&', 1), '')"
+
+
+DEDUPLICATE_FETCH_LOG_SQL = f"{_REQUESTS_CTE}\nSELECT * FROM requests"
+
+FINAL_ATTEMPT_PER_RUN_SQL = """
+SELECT run_id, symbol, request_id, requested_at, attempt, http_status, outcome, record_count
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol
+                                   ORDER BY attempt DESC, requested_at DESC, request_id DESC) AS rn
+      FROM fetch_log)
+WHERE rn = 1"""
+
+FETCH_OUTCOMES_PIVOT_SQL = f"""{_REQUESTS_CTE}
+SELECT symbol,
+{chr(10).join(f"       CAST(count(*) FILTER (WHERE outcome = '{o}') AS BIGINT) AS {o}," for o in OUTCOMES)}
+       count(*) AS total
+FROM requests GROUP BY symbol"""
+
+URL_PARTS_SQL = f"""
+WITH s AS (SELECT request_id, request_url,
+                  replace(replace(request_url, 'http://', ''), 'https://', '') AS stripped
+           FROM fetch_log)
+SELECT request_id, {_URL_HOST_SQL} AS url_host,
+       CASE WHEN strpos(stripped, '/') > 0
+                THEN split_part(substr(stripped, strpos(stripped, '/') + 1), '?', 1)
+            WHEN strpos(stripped, '?') > 0 THEN ''
+            ELSE stripped END AS url_path,
+       {_param_sql('symbol')} AS symbol_param,
+       {_param_sql('outputsize')} AS outputsize_param,
+       {_param_sql('apikey')} AS apikey_param
+FROM s"""
+
+REQUESTS_BY_HOST_SQL = f"""{_REQUESTS_CTE}
+SELECT {_URL_HOST_SQL} AS url_host, count(*) AS request_count,
+       count(*) FILTER (WHERE outcome <> 'ok') AS failed_count,
+       avg(elapsed_ms) AS avg_elapsed_ms
+FROM requests GROUP BY 1"""
+
+API_KEY_USAGE_SQL = f"""{_REQUESTS_CTE}
+SELECT {_param_sql('apikey')} AS apikey, CAST(requested_at AS DATE) AS request_day,
+       count(*) AS request_count,
+       count(*) FILTER (WHERE outcome IN ('note', 'information')) AS limited_count
+FROM requests GROUP BY 1, 2"""
+
+FETCH_FAILURE_RATES_SQL = f"""{_REQUESTS_CTE}
+SELECT CAST(requested_at AS DATE) AS request_day, count(*) AS requests,
+       count(*) FILTER (WHERE outcome <> 'ok') AS failures,
+       CAST(count(*) FILTER (WHERE outcome <> 'ok') AS DOUBLE) / count(*) AS failure_rate
+FROM requests GROUP BY 1"""
+
+TASK_RELIABILITY_SQL = """
+WITH runs AS (SELECT DISTINCT ON (task_run_id) * FROM task_runs)
+SELECT dag_id, task_id, count(*) AS attempts,
+       count(*) FILTER (WHERE state = 'success') AS successes,
+       count(*) FILTER (WHERE state = 'up_for_retry') AS retries,
+       count(*) FILTER (WHERE state = 'failed') AS failures,
+       count(*) FILTER (WHERE state = 'upstream_failed') AS upstream_failed,
+       avg(duration) FILTER (WHERE state = 'success') AS avg_success_seconds
+FROM runs GROUP BY dag_id, task_id"""
+
+HAVERSINE_DISTANCE_SQL = """
+WITH p AS (SELECT DISTINCT request_id, radians((request_id % 181) - 90) AS la1,
+                  radians((request_id % 361) - 180) AS lo1 FROM fetch_log)
+SELECT request_id,
+       2 * 3961 * asin(sqrt(pow(sin((0 - la1) / 2), 2) + cos(la1) * cos(0) * pow(sin((0 - lo1) / 2), 2)))
+           AS distance_mi,
+       2 * 3961 * asin(sqrt(pow(sin((0 - la1) / 2), 2) + cos(la1) * cos(0) * pow(sin((0 - lo1) / 2), 2)))
+           * 1.60934 AS distance_km
+FROM p"""
+
+STREAMING_FETCH_MONITOR_SQL = f"""{_REQUESTS_CTE}
+SELECT date_trunc('hour', requested_at) AS window_start,
+       date_trunc('hour', requested_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS requests, count(*) FILTER (WHERE outcome <> 'ok') AS failures
+FROM requests GROUP BY 1, 2"""

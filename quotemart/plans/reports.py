@@ -246,3 +246,123 @@ def approx_return_quantiles(fact: DataFrame, companies: DataFrame) -> DataFrame:
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) of the reports, built on the star and analytics CTEs.
+def _star_sql(body: str) -> str:
+    from quotemart.plans.star import STAR_CTES
+
+    return f"{STAR_CTES}\n{body}"
+
+
+def _ma_sql(body: str) -> str:
+    from quotemart.plans.analytics import MA_CTE
+
+    return _star_sql(f"{MA_CTE}\n{body}").replace("\n,\nma_stats", ",\nma_stats")
+
+
+SMA_CROSSOVERS_SQL = _ma_sql("""
+SELECT symbol, trade_date, close_price, moving_30d_avg,
+       CASE WHEN signal_30d = 'ABOVE' THEN 'BUY' ELSE 'SELL' END AS crossover
+FROM (SELECT *, lag(signal_30d) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM ma)
+WHERE prev IS NOT NULL AND prev <> signal_30d""")
+
+SECTOR_BREADTH_SQL = _ma_sql("""
+SELECT c.sector, m.trade_date, count(*) AS stock_count,
+       count(*) FILTER (WHERE m.signal_30d = 'ABOVE') AS above_count,
+       100.0 * count(*) FILTER (WHERE m.signal_30d = 'ABOVE') / count(*) AS breadth_pct
+FROM ma m LEFT JOIN dim_company c ON c.symbol = m.symbol
+GROUP BY c.sector, m.trade_date""")
+
+RETURN_HISTOGRAM_SQL = _star_sql("""
+SELECT CAST(CASE WHEN r < -10 THEN 0 WHEN r >= 10 THEN 21 ELSE floor((r + 10) * 20 / 20) + 1 END AS BIGINT)
+           AS bucket, count(*) AS bar_count
+FROM (SELECT CAST(daily_return_pct AS DOUBLE) AS r FROM fact WHERE daily_return_pct IS NOT NULL)
+GROUP BY 1""")
+
+TOP_MOVERS_DAILY_SQL = _star_sql("""
+SELECT * FROM (
+    SELECT trade_date, symbol, daily_return_pct,
+           CAST(rank() OVER (PARTITION BY trade_date ORDER BY daily_return_pct DESC) AS INTEGER) AS mover_rank
+    FROM fact WHERE daily_return_pct IS NOT NULL)
+WHERE mover_rank <= 5""")
+
+LATEST_PRICES_SQL = _star_sql("""
+SELECT l.symbol, c.company_name, c.sector, l.trade_date, l.close_price, l.prev_close,
+       CASE WHEN l.prev_close <> 0
+            THEN CAST(l.close_price - l.prev_close AS DOUBLE) * 100.0 / CAST(l.prev_close AS DOUBLE) END
+           AS change_pct
+FROM (SELECT symbol, trade_date, close_price,
+             lead(close_price) OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS prev_close,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn
+      FROM fact) l
+LEFT JOIN dim_company c ON c.symbol = l.symbol
+WHERE l.rn = 1""")
+
+MONTHLY_OHLCV_SQL = _star_sql("""
+SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start,
+       arg_min(open_price, trade_date) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max(close_price, trade_date) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trading_days
+FROM stg GROUP BY 1, 2""")
+
+MISSING_TRADING_DAYS_SQL = _star_sql("""
+, bounds AS (SELECT symbol, min(trade_date) AS first, max(trade_date) AS last FROM stg GROUP BY symbol),
+days AS (SELECT symbol, CAST(unnest(generate_series(first + 1, last - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date
+         FROM bounds WHERE last - first > 1)
+SELECT d.symbol, d.missing_date FROM days d
+WHERE dayofweek(d.missing_date) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM stg s WHERE s.symbol IS NOT DISTINCT FROM d.symbol AND s.trade_date = d.missing_date)"""
+).replace("\n, bounds AS", ",\nbounds AS")
+
+DATE_SPINE_DAYS_SQL = _star_sql("""
+SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date) - 1, INTERVAL 1 DAY)) AS DATE) AS date_day
+FROM stg HAVING max(trade_date) > min(trade_date)""")
+
+TYPICAL_PRICE_SQL = _star_sql("""
+SELECT price_id,
+       CAST(coalesce(high_price, 0) + coalesce(low_price, 0) + coalesce(close_price, 0) AS DOUBLE) / 3.0
+           AS typical_price,
+       CASE WHEN close_price <> 0
+            THEN CAST(coalesce(high_price, 0) - coalesce(low_price, 0) AS DOUBLE) * 100.0 / CAST(close_price AS DOUBLE)
+       END AS range_pct
+FROM stg""")
+
+UNPIVOT_PRICES_SQL = _star_sql("""
+SELECT symbol, trade_date, 'open_price' AS field_name, CAST(open_price AS VARCHAR) AS value FROM fact
+UNION ALL SELECT symbol, trade_date, 'high_price', CAST(high_price AS VARCHAR) FROM fact
+UNION ALL SELECT symbol, trade_date, 'low_price', CAST(low_price AS VARCHAR) FROM fact
+UNION ALL SELECT symbol, trade_date, 'close_price', CAST(close_price AS VARCHAR) FROM fact
+UNION ALL SELECT symbol, trade_date, 'volume', CAST(volume AS VARCHAR) FROM fact""")
+
+STAR_FACT_COLUMNS_SQL = _star_sql("""
+SELECT symbol AS f_symbol, trade_date AS f_trade_date, open_price AS f_open_price,
+       high_price AS f_high_price, low_price AS f_low_price, close_price AS f_close_price,
+       volume AS f_volume, daily_price_change AS f_daily_price_change,
+       daily_return_pct AS f_daily_return_pct, daily_range AS f_daily_range
+FROM fact""")
+
+SYMBOLS_WITHOUT_COMPANY_SQL = _star_sql("""
+SELECT symbol, count(*) AS bar_count, min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM fact WHERE company_key IS NULL GROUP BY symbol""")
+
+TOP_SYMBOLS_BY_PULLS_SQL = """
+SELECT symbol, count(*) AS pull_count FROM daily_prices_raw
+GROUP BY symbol ORDER BY pull_count DESC, symbol ASC NULLS LAST LIMIT 10"""
+
+BAR_VALIDATION_QUARANTINE_SQL = _star_sql("""
+SELECT * FROM (
+    SELECT price_id, symbol, trade_date,
+           CASE WHEN open_price IS NULL OR high_price IS NULL OR low_price IS NULL
+                     OR close_price IS NULL OR volume IS NULL THEN 'missing_value'
+                WHEN open_price = 0 THEN 'zero_open'
+                WHEN high_price < low_price THEN 'high_below_low'
+                WHEN close_price < low_price OR close_price > high_price THEN 'close_out_of_range'
+           END AS reason
+    FROM stg)
+WHERE reason IS NOT NULL""")
+
+NULLCHECK_SEED_SQL = """
+SELECT nullif(symbol, '') AS symbol, nullif(company_name, '') AS company_name, nullif(sector, '') AS sector,
+       nullif(sub_industry, '') AS sub_industry, nullif(market_cap_category, '') AS market_cap_category
+FROM seed_companies"""

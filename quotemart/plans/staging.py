@@ -151,3 +151,72 @@ def payload_coverage(raw: DataFrame) -> DataFrame:
         F.array_min(dates).alias("first_trade_date"),
         F.array_max(dates).alias("last_trade_date"),
     )
+
+
+# Reference SQL (DuckDB) of the staged bars, shared by the jobs built on them.
+BARS_CTE = """
+bars AS (
+    SELECT r.symbol, r.ingestion_date, CAST(e.key AS DATE) AS trade_date,
+           CAST(trim(json_extract_string(e.value, '$."1. open"')) AS DECIMAL(18,4)) AS open_price,
+           CAST(trim(json_extract_string(e.value, '$."2. high"')) AS DECIMAL(18,4)) AS high_price,
+           CAST(trim(json_extract_string(e.value, '$."3. low"')) AS DECIMAL(18,4)) AS low_price,
+           CAST(trim(json_extract_string(e.value, '$."4. close"')) AS DECIMAL(18,4)) AS close_price,
+           CAST(trim(json_extract_string(e.value, '$."5. volume"')) AS BIGINT) AS volume
+    FROM daily_prices_raw r,
+         json_each(json_extract(r.api_response, '$."Time Series (Daily)"')) e
+    WHERE json_type(json_extract(r.api_response, '$."Time Series (Daily)"')) = 'OBJECT'
+)"""
+STG_CTE = BARS_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trade_date
+        ORDER BY ingestion_date DESC, close_price DESC NULLS LAST, open_price DESC NULLS LAST,
+                 high_price DESC NULLS LAST, low_price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+    FROM bars
+),
+stg AS (
+    SELECT md5(coalesce(CAST(symbol AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-'
+               || CAST(trade_date AS VARCHAR)) AS price_id,
+           symbol, trade_date, open_price, high_price, low_price, close_price, volume,
+           ingestion_date AS loaded_at
+    FROM ranked WHERE rn = 1
+)"""
+
+STG_DAILY_PRICES_SQL = f"WITH {STG_CTE}\nSELECT * FROM stg"
+
+BAR_RESTATEMENTS_SQL = f"""WITH {STG_CTE},
+versions AS (
+    SELECT symbol, trade_date, count(*) AS pull_count,
+           count(DISTINCT (open_price, high_price, low_price, close_price, volume)) AS version_count
+    FROM bars GROUP BY symbol, trade_date
+),
+firsts AS (
+    SELECT symbol, trade_date, close_price AS first_close FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, trade_date
+            ORDER BY ingestion_date, close_price NULLS LAST, open_price NULLS LAST,
+                     high_price NULLS LAST, low_price NULLS LAST, volume NULLS LAST) AS rn
+        FROM bars) WHERE rn = 1
+)
+SELECT v.symbol, v.trade_date, v.pull_count, v.version_count, f.first_close, s.close_price AS final_close
+FROM versions v
+JOIN firsts f ON f.symbol IS NOT DISTINCT FROM v.symbol AND f.trade_date = v.trade_date
+JOIN stg s ON s.symbol IS NOT DISTINCT FROM v.symbol AND s.trade_date = v.trade_date
+WHERE v.version_count > 1"""
+
+LANDING_LAG_SQL = f"""WITH {BARS_CTE}
+SELECT symbol, trade_date, min(ingestion_date) AS first_loaded_at,
+       epoch_us(min(ingestion_date) - CAST(trade_date AS TIMESTAMP)) / 3600000000.0 AS lag_hours
+FROM bars GROUP BY symbol, trade_date"""
+
+PAYLOAD_COVERAGE_SQL = """
+WITH s AS (
+    SELECT symbol, ingestion_date,
+           CASE WHEN json_type(json_extract(api_response, '$."Time Series (Daily)"')) = 'OBJECT'
+                THEN json_keys(json_extract(api_response, '$."Time Series (Daily)"')) END AS k
+    FROM daily_prices_raw
+)
+SELECT symbol, ingestion_date, CAST(len(k) AS INTEGER) AS bar_count,
+       list_min(list_transform(k, lambda x: TRY_CAST(x AS DATE))) AS first_trade_date,
+       list_max(list_transform(k, lambda x: TRY_CAST(x AS DATE))) AS last_trade_date
+FROM s"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.functions.arith import percent_half_up
 from quotemart.functions.calendar import calendar_attributes, period_end_flags
 from quotemart.functions.keys import date_key, surrogate_key
 from quotemart.operators.joins import join_dimension
@@ -64,14 +65,14 @@ def dim_date(stg: DataFrame) -> DataFrame:
 
 
 def daily_metrics(bars: DataFrame) -> list:
-    """daily_price_change, daily_return_pct (open to close, in percent) and daily_range."""
+    """daily_price_change, daily_return_pct (open to close, in percent) and daily_range.
+
+    The return is rounded half up to 4 places on the exact quotient.
+    """
     change = F.col("close_price") - F.col("open_price")
-    # The quotient keeps 19 decimals, so rounding the percentage to 4 places
-    # afterwards gives the same result as rounding the exact value.
-    ret = F.round((change / F.nullif(F.col("open_price"), F.lit(0))) * F.lit(100), 4)
     return [
         change.alias("daily_price_change"),
-        ret.cast("decimal(28,4)").alias("daily_return_pct"),
+        percent_half_up(change, F.col("open_price"), 4).alias("daily_return_pct"),
         (F.col("high_price") - F.col("low_price")).alias("daily_range"),
     ]
 
@@ -104,3 +105,54 @@ def with_sector(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``sector`` from the company dimension by ``company_key`` (NULL if unknown)."""
     sectors = companies.select("company_key", "sector").where(F.col("company_key").isNotNull())
     return join_dimension(facts, sectors, on="company_key", how="left")
+
+
+# Reference SQL (DuckDB) of the star schema, built on the staging CTE.
+DIM_COMPANY_CTE = """
+dim_company AS (
+    SELECT md5(coalesce(CAST(symbol AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS company_key,
+           nullif(symbol, '') AS symbol, nullif(company_name, '') AS company_name,
+           nullif(sector, '') AS sector, nullif(sub_industry, '') AS sub_industry,
+           nullif(market_cap_category, '') AS market_cap_category
+    FROM seed_companies
+)"""
+DIM_DATE_CTE = """
+dim_date AS (
+    SELECT md5(CAST(date_day AS VARCHAR)) AS date_key, date_day,
+           CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day) AS INTEGER) AS quarter,
+           CAST(month(date_day) AS INTEGER) AS month, strftime(date_day, '%b') AS month_name,
+           CAST(weekofyear(date_day) AS INTEGER) AS week_of_year,
+           CAST(dayofweek(date_day) AS INTEGER) AS day_of_week, strftime(date_day, '%a') AS day_name,
+           dayofweek(date_day) NOT IN (0, 6) AS is_weekday,
+           date_day = last_day(date_day) AS is_month_end,
+           date_day = last_day(date_trunc('quarter', date_day) + INTERVAL 2 MONTH) AS is_quarter_end,
+           month(date_day) = 12 AND day(date_day) = 31 AS is_year_end
+    FROM (SELECT DISTINCT trade_date AS date_day FROM stg)
+)"""
+FACT_CTE = """
+fact AS (
+    SELECT s.price_id, c.company_key,
+           md5(CAST(s.trade_date AS VARCHAR)) AS date_key,
+           s.symbol, s.trade_date, s.open_price, s.high_price, s.low_price, s.close_price, s.volume,
+           s.close_price - s.open_price AS daily_price_change,
+           CAST(CAST(sign(s.close_price - s.open_price) * sign(s.open_price)
+                * ((abs(CAST((s.close_price - s.open_price) * 10000 AS HUGEINT)) * 2000000
+                    + abs(CAST(nullif(s.open_price, 0) * 10000 AS HUGEINT)))
+                   // (2 * abs(CAST(nullif(s.open_price, 0) * 10000 AS HUGEINT))))
+                AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(28,4)) AS daily_return_pct,
+           s.high_price - s.low_price AS daily_range,
+           s.loaded_at
+    FROM stg s LEFT JOIN dim_company c ON c.symbol = s.symbol
+)"""
+
+
+def _with_star(*ctes: str) -> str:
+    from quotemart.plans.staging import STG_CTE
+
+    return "WITH " + ",".join((STG_CTE, *ctes))
+
+
+STAR_CTES = _with_star(DIM_COMPANY_CTE, DIM_DATE_CTE, FACT_CTE)
+DIM_COMPANY_SQL = f"WITH {DIM_COMPANY_CTE}\nSELECT * FROM dim_company"
+DIM_DATE_SQL = f"{_with_star(DIM_DATE_CTE)}\nSELECT * FROM dim_date"
+FACT_DAILY_PRICES_SQL = f"{STAR_CTES}\nSELECT * FROM fact"
