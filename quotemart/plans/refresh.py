@@ -93,7 +93,6 @@ class FactStore:
         self._commit(self.read())
         return merged_rows
 
-
     def _swap_in(self, rows: DataFrame) -> None:
         """Write the merged rows of the touched months to staging, then replace
         those months of the store from the staged files."""

@@ -44,15 +44,8 @@ def scan_raw(raw: DataFrame) -> DataFrame:
 
 
 def load_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The company list from a headered CSV. Empty fields stay ``''`` here;
-    ``dim_company`` turns them into NULL."""
-    return (
-        spark.read.option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", None)
-        .schema(SEED_SCHEMA)
-        .csv(path)
-    )
+    """The company list from a headered CSV with a fixed schema; an empty field is NULL."""
+    return spark.read.option("header", True).schema(SEED_SCHEMA).csv(path)
 
 
 class Tables:
