@@ -93,6 +93,21 @@ class FactStore:
         self._commit(self.read())
         return merged_rows
 
+    def upsert_from_raw(self, raw: DataFrame, companies: DataFrame) -> int:
+        """Upsert the fact rows of a raw landing table.
+
+        Equal to staging all of ``raw`` and upserting the fact rows loaded
+        after the watermark, but only raw rows landed after the watermark are
+        staged: a bar's winning pull is its latest, so every bar whose
+        ``loaded_at`` passes the watermark is decided by those rows alone. The
+        filter on ``ingestion_date`` reaches the parquet scan, so a daily run
+        reads the newest landings instead of the whole history.
+        """
+        mark = self.watermark()
+        if mark is not None:
+            raw = raw.where(F.col("ingestion_date") > F.lit(mark))
+        return self.upsert(star.fact_daily_prices(staging.stg_daily_prices(raw), companies))
+
     def _swap_in(self, rows: DataFrame) -> None:
         """Write the merged rows of the touched months to staging, then replace
         those months of the store from the staged files."""
@@ -188,8 +203,8 @@ def fact_incremental_upsert(
     companies = star.dim_company(seed)
     store = FactStore(spark, f"{out_dir}/fact_daily_prices")
     early = raw.where(F.col("ingestion_date") < F.lit(cutoff).cast("timestamp_ntz"))
-    store.upsert(star.fact_daily_prices(staging.stg_daily_prices(early), companies))
-    store.upsert(star.fact_daily_prices(staging.stg_daily_prices(raw), companies))
+    store.upsert_from_raw(early, companies)
+    store.upsert_from_raw(raw, companies)
     return store.read()
 
 
@@ -205,15 +220,16 @@ def incremental_refresh(
     """The daily refresh over a stored state built from ``raw``.
 
     Lands ``responses`` as batch ``batch_id`` (rejects written aside),
-    restages over old plus new raw rows, upserts fact rows loaded after the
-    stored maximum, rebuilds ``dim_date`` and the analytics tables over the
+    restages old plus new raw rows and upserts the fact rows loaded after the
+    stored maximum (staging only the rows that can produce them, see
+    ``FactStore.upsert_from_raw``), rebuilds ``dim_date`` and the analytics tables over the
     new fact and writes the quality report. Returns the fact. Late files,
     fetched at or before the stored maximum, land in raw but not in the fact.
     """
     companies = storage.overwrite_table(star.dim_company(seed), f"{out_dir}/dim_company")
     store = FactStore(spark, f"{out_dir}/fact_daily_prices")
     if store.watermark() is None:
-        store.upsert(star.fact_daily_prices(staging.stg_daily_prices(raw), companies))
+        store.upsert_from_raw(raw, companies)
 
     landing_table = f"{out_dir}/landed/daily_prices_raw"
     batch = landing.land_payloads(
@@ -221,9 +237,7 @@ def incremental_refresh(
     )
     landed = spark.read.parquet(landing_table).select(*RAW_COLUMNS)
     all_raw = raw.select(*RAW_COLUMNS).unionByName(landed)
-    stg = storage.overwrite_table(staging.stg_daily_prices(all_raw), f"{out_dir}/stg_daily_prices")
-    stg.createOrReplaceTempView(STAGING_VIEW)
-    store.upsert(star.fact_daily_prices(stg, companies))
+    store.upsert_from_raw(all_raw, companies)
     fact = store.read()
 
     dates = storage.overwrite_table(

@@ -36,6 +36,20 @@ STAGING_COLUMNS = (
 )
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """``raw`` spread over the cluster's cores when its scan has fewer splits.
+
+    Parsing whole JSON histories is the costliest step of staging. A landing
+    table stored as a few large files gives fewer input splits than cores, so
+    the rows are then redistributed round-robin before parsing. On a large
+    table the scan already has far more splits than cores and nothing moves.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def flatten_bars(raw: DataFrame) -> DataFrame:
     """One row per bar in every raw response, without deduplication.
 
@@ -43,7 +57,7 @@ def flatten_bars(raw: DataFrame) -> DataFrame:
     low_price, close_price, volume. A response without a readable series gives
     no rows; a date key that is not a date is skipped.
     """
-    exploded = raw.select(
+    exploded = spread_for_parsing(raw).select(
         "symbol",
         "ingestion_date",
         F.explode(parse_series(F.col("api_response"))).alias("day", "bar"),
