@@ -200,6 +200,10 @@ def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_prices(_fact(t), star.dim_company(t.seed))
 
 
+def overnight_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.overnight_gaps(_fact(Tables(spark, base_dir)))
+
+
 def monthly_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_ohlcv(_stg(Tables(spark, base_dir)))
 

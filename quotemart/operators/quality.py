@@ -256,37 +256,45 @@ def _group_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def _compare_counts(a: DataFrame, b: DataFrame, group_by) -> DataFrame:
+def _compare_counts(a: DataFrame, b: DataFrame, group_by, strict: bool = False) -> DataFrame:
     keys = _cols(group_by)
     ca = _group_counts(a, keys, "count_a")
     cb = _group_counts(b, keys, "count_b")
     if not keys:
+        # Two one-row aggregates side by side.
         return ca.crossJoin(cb)
-    # Plain equality: a NULL group key matches nothing on the other side.
+    # By default plain equality: a NULL group key matches nothing on the other
+    # side. ``strict`` matches NULL keys too and counts a missing side as 0.
     cb = cb.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "count_b")
-    cond = [F.col(k) == F.col(f"_b_{k}") for k in keys]
+    if strict:
+        cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    else:
+        cond = [F.col(k) == F.col(f"_b_{k}") for k in keys]
     joined = ca.join(cb, cond, "full")
-    return joined.select(
-        *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in keys], "count_a", "count_b"
-    )
+    counts = ["count_a", "count_b"]
+    if strict:
+        counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts]
+    return joined.select(*[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in keys], *counts)
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by=None) -> DataFrame:
+def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by=None, strict: bool = False) -> DataFrame:
     """Every group with count_a, count_b and diff_count = |count_a - count_b|.
 
-    A group present on one side only has the other count and diff_count NULL.
+    A group present on one side only has the other count and diff_count NULL,
+    so it passes; with ``strict`` the missing count is 0 and NULL keys match.
     Failure number: the sum of diff_count, NULL as 0.
     """
-    counts = _compare_counts(a, b, group_by)
+    counts = _compare_counts(a, b, group_by, strict)
     return counts.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
 
 
-def check_fewer_rows_than(a: DataFrame, b: DataFrame, group_by=None) -> DataFrame:
+def check_fewer_rows_than(a: DataFrame, b: DataFrame, group_by=None, strict: bool = False) -> DataFrame:
     """Every group with row_count_delta = a - b when a > b, 1 when equal, else 0.
 
+    ``strict`` matches NULL group keys and counts a missing side as 0.
     Failure number: the sum of row_count_delta.
     """
-    counts = _compare_counts(a, b, group_by)
+    counts = _compare_counts(a, b, group_by, strict)
     ca, cb = F.col("count_a"), F.col("count_b")
     delta = F.when(ca > cb, ca - cb).when(ca == cb, F.lit(1)).otherwise(F.lit(0))
     return counts.withColumn("row_count_delta", delta.cast("bigint"))

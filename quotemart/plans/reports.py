@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.functions.arith import safe_add, safe_divide, safe_subtract, width_bucket
+from quotemart.functions.arith import percent_half_up, safe_add, safe_divide, safe_subtract, width_bucket
 from quotemart.operators.joins import join_dimension
 from quotemart.operators.reshape import star, unpivot
 from quotemart.operators.tables import column_values, date_spine
@@ -112,6 +112,23 @@ def latest_prices(fact: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def overnight_gaps(fact: DataFrame) -> DataFrame:
+    """Per symbol and day after the first: the previous close and the gap from it
+    to the day's open, in price and in percent (NULL when the previous close is
+    0 or NULL). The fact's return runs open to close, so gaps are what it misses."""
+    prev = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    rows = fact.select("symbol", "trade_date", "open_price", prev.alias("prev_close"))
+    gap = F.col("open_price") - F.col("prev_close")
+    return rows.where(F.col("prev_close").isNotNull()).select(
+        "symbol",
+        "trade_date",
+        "prev_close",
+        "open_price",
+        gap.alias("gap"),
+        percent_half_up(gap, F.col("prev_close"), 4).alias("gap_pct"),
+    )
+
+
 def monthly_ohlcv(stg: DataFrame) -> DataFrame:
     """Daily bars resampled to calendar months per symbol."""
     month = F.trunc("trade_date", "month").alias("month_start")
@@ -365,3 +382,15 @@ NULLCHECK_SEED_SQL = """
 SELECT nullif(symbol, '') AS symbol, nullif(company_name, '') AS company_name, nullif(sector, '') AS sector,
        nullif(sub_industry, '') AS sub_industry, nullif(market_cap_category, '') AS market_cap_category
 FROM seed_companies"""
+
+OVERNIGHT_GAPS_SQL = _star_sql("""
+SELECT symbol, trade_date, prev_close, open_price, open_price - prev_close AS gap,
+       CAST(CAST(sign(open_price - prev_close) * sign(prev_close)
+            * ((abs(CAST((open_price - prev_close) * 10000 AS HUGEINT)) * 2000000
+                + abs(CAST(nullif(prev_close, 0) * 10000 AS HUGEINT)))
+               // (2 * abs(CAST(nullif(prev_close, 0) * 10000 AS HUGEINT))))
+            AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(28,4)) AS gap_pct
+FROM (SELECT symbol, trade_date, open_price,
+             lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close
+      FROM fact)
+WHERE prev_close IS NOT NULL""")

@@ -158,3 +158,10 @@ def test_haversine_stand_in_is_finite(spark):
     log = spark.createDataFrame([(1,), (1,), (181,)], "request_id long")
     rows = distances(stand_in_points(log)).collect()
     assert len(rows) == 2 and all(math.isfinite(r.distance_mi) for r in rows)
+
+
+def test_strict_row_counts_match_null_groups(spark):
+    a = spark.createDataFrame([("x",), (None,)], "k string")
+    b = spark.createDataFrame([("x",), ("y",), (None,)], "k string")
+    got = {(r.k, r.count_a, r.count_b, r.diff_count) for r in q.check_equal_rowcount(a, b, "k", strict=True).collect()}
+    assert got == {("x", 1, 1, 0), ("y", 0, 1, 1), (None, 1, 1, 0)}
