@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import broadcast_if_small
 
 SEQ = "_seq"
 CHUNK = "_chunk"
@@ -59,7 +58,10 @@ def split_ordered_partitions(
         F.col(split_by).alias("_o_split"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    offsets = broadcast_if_small(offsets)
+    # A plain join: adaptive execution broadcasts the offsets once their
+    # measured size is known to be small; otherwise the shuffle by
+    # (partition, split value) is the one the ranking window below needs.
+    # Checking the size up front would compute the whole input twice.
     cond = [df[c].eqNullSafe(offsets[f"_o_{c}"]) for c in parts] + [
         df[split_by] == offsets["_o_split"]
     ]
