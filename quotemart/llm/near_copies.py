@@ -28,7 +28,8 @@ from quotemart.sources.storage import new_run_dir, overwrite_table
 PERCENT = 75
 WORDS = 5
 _PARTS = 0.34  # parts of a band for each shingle of its largest sets
-_SKETCH_WORDS = 8
+_SKETCH_WORDS = 32
+_FILTER_BITS = 1 << 23
 
 
 def band_starts(most: int = 1 << 40) -> np.ndarray:
@@ -72,7 +73,7 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For 512 groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do."""
+    """For 2,048 groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do."""
     counts = np.bincount((shingles & np.uint64(64 * _SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * _SKETCH_WORDS)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
@@ -111,6 +112,31 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(name, "name long, doc_id long")
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (id), and a few others.
+
+    A bitmap of hashed ids, of one megabyte however many there are, goes to
+    the tasks that read the texts, so that most texts needn't be shuffled.
+    """
+
+    def place(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)) + 1
+
+    parts = ids.select(place("id").alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
+    bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
+    for part, own in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p"))).collect():
+        bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches):
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            found = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found.astype(bool)))
+
+    return docs.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(keep, "doc_id long, text string")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose documents' sets are similar."""
 
@@ -121,8 +147,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             n = batch.num_rows
             yield batch.select(["a", "b"]).filter(pa.array([similar(sets[i], sets[n + i]) for i in range(n)], pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    others = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    texts = _texts_of(pairs.select(F.col("a").alias("id")), docs).toDF("a", "text_a")
+    others = _texts_of(pairs.select(F.col("b").alias("id")), docs).toDF("b", "text_b")
     both = pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, "a long, b long")
 
