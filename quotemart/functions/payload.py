@@ -43,15 +43,20 @@ BAR_SCHEMA = StructType(
     ]
 )
 SERIES_SCHEMA = StructType([StructField(SERIES_KEY, MapType(StringType(), BAR_SCHEMA))])
+TEXT_SERIES_SCHEMA = StructType([StructField(SERIES_KEY, MapType(StringType(), StringType()))])
 
 
 def parse_series(response: Column) -> Column:
     """The daily series of a response as ``map<date text, bar struct>``.
 
-    NULL when the response cannot be read or has no series object.
+    NULL when the response cannot be read or has no series object. One bar
+    that is no object makes the whole map unreadable; only then is each bar
+    read by itself, and the odd one has NULL fields.
     """
     parsed = F.from_json(response, SERIES_SCHEMA, {"mode": "PERMISSIVE"})
-    return parsed.getField(SERIES_KEY)
+    texts = F.from_json(response, TEXT_SERIES_SCHEMA, {"mode": "PERMISSIVE"}).getField(SERIES_KEY)
+    one_by_one = F.transform_values(texts, lambda _, bar: F.from_json(bar, BAR_SCHEMA, {"mode": "PERMISSIVE"}))
+    return F.coalesce(parsed.getField(SERIES_KEY), one_by_one)
 
 
 def price(text: Column) -> Column:

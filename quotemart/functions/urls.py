@@ -51,7 +51,7 @@ def url_path(url: Column | str) -> Column:
 
 def url_parameter(url: Column | str, name: str) -> Column:
     """Text after the first ``name=`` up to the next ``&``; NULL when absent or empty."""
-    value = F.split_part(
-        F.split_part(_c(url), F.lit(f"{name}="), F.lit(2)), F.lit("&"), F.lit(1)
-    )
-    return F.nullif(value, F.lit(""))
+    text, key = _c(url), f"{name}="
+    at = F.instr(text, key)
+    rest = text.substr(at + len(key), F.length(text))
+    return F.when(at > 0, F.nullif(F.split_part(rest, F.lit("&"), F.lit(1)), F.lit("")))

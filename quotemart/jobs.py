@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemart.operators.reshape import nullcheck_table
 from quotemart.plans import analytics, checks, landing, monitoring, refresh, reports, staging, star
 from quotemart.sources import storage
-from quotemart.sources.tables import FETCH_LOG, RESPONSES, Tables
+from quotemart.sources.tables import FETCH_LOG, RESPONSES, Tables, table_path
 from quotemart.streaming import jobs as streams
 
 # Upsert demonstration: raw rows landed before this time form the first run.
@@ -25,6 +25,11 @@ def _stg(t: Tables) -> DataFrame:
     return staging.stg_daily_prices(t.raw)
 
 
+def _written_stg(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Staging read back from files, for jobs that use it more than once."""
+    return storage.overwrite_table(_stg(Tables(spark, base_dir)), f"{storage.new_run_dir(spark, job)}/stg_daily_prices")
+
+
 def _fact(t: Tables) -> DataFrame:
     return star.fact_daily_prices(_stg(t), star.dim_company(t.seed))
 
@@ -68,7 +73,8 @@ def analytics_moving_averages(spark: SparkSession, base_dir: str) -> DataFrame:
 def analytics_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = storage.new_run_dir(spark, "analytics_volatility")
-    table = analytics.analytics_volatility(_fact(t), star.dim_company(t.seed))
+    fact = storage.overwrite_table(_fact(t), f"{out}/fact")  # read twice below
+    table = analytics.analytics_volatility(fact, star.dim_company(t.seed))
     return storage.overwrite_table(table, f"{out}/analytics_volatility")
 
 
@@ -96,12 +102,14 @@ def fact_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = storage.new_run_dir(spark, "incremental_refresh")
-    return refresh.incremental_refresh(spark, t.raw, t.responses, t.seed, out, batch_id="daily")
+    return refresh.incremental_refresh(spark, t.raw, t.responses, t.seed, out, batch_id="daily", fail_on_error=False)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return refresh.quality_report_job(spark, t.raw, t.seed, storage.new_run_dir(spark, "quality_report"))
+    return refresh.quality_report_job(
+        spark, t.raw, t.seed, storage.new_run_dir(spark, "quality_report"), fail_on_error=False
+    )
 
 
 # Landing.
@@ -133,8 +141,12 @@ def union_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    schema = Tables(spark, base_dir).read(name).schema
-    return streams.file_stream(spark, base_dir, schema, pattern=f"{name}.parquet", max_files_per_trigger=1)
+    """The table as a file stream, whether it is one file or a folder of files."""
+    table = Tables(spark, base_dir).read(name)
+    file_name = f"{name}.parquet"
+    if all(path.endswith(f"/{file_name}") for path in table.inputFiles()):
+        return streams.file_stream(spark, base_dir, table.schema, pattern=file_name)
+    return streams.file_stream(spark, table_path(base_dir, name), table.schema)
 
 
 def streaming_landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +221,21 @@ def monthly_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.missing_trading_days(_stg(Tables(spark, base_dir)))
+    return reports.missing_trading_days(_written_stg(spark, base_dir, "missing_trading_days"))
+
+
+def close_to_close_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.close_to_close_returns(_stg(Tables(spark, base_dir)))
+
+
+def stale_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.stale_bars(_stg(t), t.raw)
+
+
+def sector_rotation_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.sector_rotation_weekly(analytics.analytics_sector_performance(_fact(t), star.dim_company(t.seed)))
 
 
 def top_movers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -376,7 +402,7 @@ def check_equal_rowcount_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_fewer_rows_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    stg = _stg(t)
+    stg = _written_stg(spark, base_dir, "check_fewer_rows_dates")
     fact = star.fact_daily_prices(stg, star.dim_company(t.seed))
     return checks.check_fewer_rows_dates(star.dim_date(stg), fact)
 

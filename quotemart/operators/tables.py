@@ -63,17 +63,24 @@ def column_values(
     max_records: int | None = None,
     where=None,
     count_name: str = "n_records",
+    default=None,
 ) -> DataFrame:
     """Distinct values of ``column`` (NULL included) with their row counts.
 
     Ordered by ``order_by`` (default: the count descending), ties broken by
     the value ascending with NULL last, and limited to ``max_records``. The
     limit is a top-k over the grouped values, planned as
-    ``TakeOrderedAndProject``.
+    ``TakeOrderedAndProject``. Without any row the result is ``default`` with
+    a count of 0, if one is given.
     """
     src = df.where(F.expr(where) if isinstance(where, str) else where) if where is not None else df
     counted = src.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     order = order_by if order_by is not None else F.col(count_name).desc()
+    if default is not None:
+        kind = df.schema[column].dataType
+        instead = df.sparkSession.range(1).select(F.lit(default).cast(kind).alias(column), F.lit(0).cast("long").alias(count_name))
+        any_row = counted.limit(1).select(F.lit(True).alias("_any"))
+        counted = counted.unionByName(instead.join(any_row, F.col("_any"), "left_anti"))
     ranked = counted.orderBy(order, F.col(column).asc_nulls_last())
     return ranked.limit(max_records) if max_records is not None else ranked
 
@@ -150,7 +157,7 @@ def union_by_pattern(
         for db in spark.catalog.listDatabases()
         if schema_re.fullmatch(db.name)
         for t in spark.catalog.listTables(db.name)
-        if table_re.fullmatch(t.name) and not (exclude_re and exclude_re.fullmatch(t.name))
+        if not t.isTemporary and table_re.fullmatch(t.name) and not (exclude_re and exclude_re.fullmatch(t.name))
     )
     if not picked:
         raise ValueError("no table matches the patterns")

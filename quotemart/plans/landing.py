@@ -51,8 +51,12 @@ def screen(responses: DataFrame, body: str = "body", path: str = "file_path") ->
     accepted. ``bar_count`` is the number of keys of the series object of an
     accepted response, NULL otherwise.
     """
-    parsed = F.try_parse_json(F.col(body))
-    is_object = parsed.isNotNull() & F.col(body).rlike(r"^\s*\{")
+    # Parsed as a field of another object: text after the body, which the
+    # parser would pass over, then breaks that object or adds a field to it.
+    around = F.try_parse_json(F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":0}')))
+    fields = F.size(F.try_variant_get(around, "$", "map<string,variant>"))
+    parsed = F.when(fields == 2, F.try_variant_get(around, "$.body", "variant"))
+    is_object = F.coalesce(parsed.isNotNull() & F.col(body).rlike(r"^\s*\{"), F.lit(False))
     reason = F.when(~is_object, F.lit("unreadable"))
     for key, why in REJECT_KEYS:
         reason = reason.when(_has_key(parsed, key), F.lit(why))

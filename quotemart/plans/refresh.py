@@ -8,11 +8,11 @@ grade the result.
 
 Parquet has no MERGE, so an upsert rewrites only the months it touches: the
 merged months are first written to a staging folder and then swapped in with
-a dynamic partition overwrite. Progress is a separate small table of
-watermarks (the greatest ``loaded_at`` stored), appended only after the swap
-succeeded. A run that stops half way leaves the old watermark, and its
-replay merges the same batch again, which gives the same months: replays are
-no-ops.
+a dynamic partition overwrite. A swap is noted before it starts and when it is
+done. If a run stops in between, months may be missing from the store; the
+next run first repeats that swap from the staged copy, so nothing is lost.
+The greatest ``loaded_at`` stored is noted only after the swap. A run that
+stops before that merges the same batch again, which gives the same months.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import broadcast_if_small
 from quotemart.plans import analytics, checks, landing, staging, star
 from quotemart.sources import storage
 from quotemart.sources.tables import RAW_COLUMNS
@@ -48,8 +47,12 @@ class FactStore:
         self.path = path.rstrip("/")
         self.staging = f"{self.path}__staging"
         self.progress = f"{self.path}__progress"
+        self.swaps = f"{self.path}__swaps"
 
     def read(self) -> DataFrame:
+        """The stored fact; without rows before the first load."""
+        if not storage.table_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], star.FACT_SCHEMA)
         return storage.read_partitioned(self.spark, self.path, star.FACT_COLUMNS)
 
     def watermark(self):
@@ -58,9 +61,8 @@ class FactStore:
             return None
         return self.spark.read.parquet(self.progress).agg(F.max("watermark")).first()[0]
 
-    def _commit(self, stored: DataFrame) -> None:
-        mark = stored.agg(F.max("loaded_at").alias("watermark"))
-        mark.write.mode("append").parquet(self.progress)
+    def _stage(self, fact_rows: DataFrame) -> DataFrame:
+        return storage.overwrite_table(fact_rows.select(*star.FACT_COLUMNS), f"{self.staging}/batch")
 
     def upsert(self, fact_rows: DataFrame) -> int:
         """Merge fact rows loaded after the watermark; returns the rows merged.
@@ -69,30 +71,28 @@ class FactStore:
         with ``loaded_at`` strictly after the watermark replace stored rows with
         the same ``price_id`` and the rest are inserted; nothing is deleted.
         """
+        self.finish_swap()
         mark = self.watermark()
-        if mark is None:
-            storage.write_partitioned_by_month(fact_rows, self.path, star.FACT_COLUMNS)
-            stored = self.read()
-            if stored.limit(1).count():
-                self._commit(stored)
-            return stored.count()
-        batch_path = f"{self.staging}/batch"
-        fresh = fact_rows.where(F.col("loaded_at") > F.lit(mark))
-        fresh.select(*star.FACT_COLUMNS).write.mode("overwrite").parquet(batch_path)
-        batch = self.spark.read.parquet(batch_path)
+        if mark is not None:
+            fact_rows = fact_rows.where(F.col("loaded_at") > F.lit(mark))
+        batch = self._stage(fact_rows)
         merged_rows = batch.count()
         if merged_rows == 0:
             return 0
-        months = storage.with_trade_month(batch).select(storage.TRADE_MONTH).distinct()
-        stored = self.spark.read.parquet(self.path)
-        touched = stored.join(broadcast_if_small(months), storage.TRADE_MONTH, "left_semi")
-        kept = touched.select(*star.FACT_COLUMNS).join(
-            broadcast_if_small(batch.select("price_id")), "price_id", "left_anti"
-        )
-        self._swap_in(kept.unionByName(batch))
-        self._commit(self.read())
+        if mark is None:
+            storage.write_partitioned_by_month(batch, self.path, star.FACT_COLUMNS)
+        else:
+            kept = self._touched_by(batch).join(batch.select("price_id"), "price_id", "left_anti")
+            self._swap_in(kept.unionByName(batch))
+        batch.agg(F.max("loaded_at").alias("watermark")).write.mode("append").parquet(self.progress)
         return merged_rows
 
+    def _touched_by(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the batch's months; other months are not read."""
+        months = [r[0] for r in storage.with_trade_month(batch).select(storage.TRADE_MONTH).distinct().collect()]
+        stored = self.spark.read.parquet(self.path)
+        return stored.where(F.col(storage.TRADE_MONTH).isin(months)).select(*star.FACT_COLUMNS)
+
     def upsert_from_raw(self, raw: DataFrame, companies: DataFrame) -> int:
         """Upsert the fact rows of a raw landing table.
 
@@ -111,10 +111,22 @@ class FactStore:
     def _swap_in(self, rows: DataFrame) -> None:
         """Write the merged rows of the touched months to staging, then replace
         those months of the store from the staged files."""
-        merged_path = f"{self.staging}/merged"
-        storage.write_partitioned_by_month(rows, merged_path, star.FACT_COLUMNS)
-        staged = storage.read_partitioned(self.spark, merged_path, star.FACT_COLUMNS)
-        storage.write_partitioned_by_month(staged, self.path, star.FACT_COLUMNS, dynamic=True)
+        storage.write_partitioned_by_month(rows, f"{self.staging}/merged", star.FACT_COLUMNS)
+        self._note(1)
+        self.finish_swap()
+
+    def _note(self, step: int) -> None:
+        """Note that a swap begins (1) or is done (-1)."""
+        self.spark.createDataFrame([(step,)], "step int").write.mode("append").parquet(self.swaps)
+
+    def finish_swap(self) -> None:
+        """Put the staged months in place if a swap was begun and not finished."""
+        if not storage.table_exists(self.spark, self.swaps):
+            return
+        if self.spark.read.parquet(self.swaps).agg(F.sum("step")).first()[0] > 0:
+            staged = storage.read_partitioned(self.spark, f"{self.staging}/merged", star.FACT_COLUMNS)
+            storage.write_partitioned_by_month(staged, self.path, star.FACT_COLUMNS, dynamic=True)
+            self._note(-1)
 
     def merge_newest(self, fact_rows: DataFrame) -> None:
         """Merge rows so that each ``price_id`` keeps its newest bar.
@@ -125,19 +137,17 @@ class FactStore:
         on the order or grouping of the batches, and merging a batch twice
         changes nothing.
         """
+        self.finish_swap()
+        batch = self._stage(fact_rows)
+        if batch.isEmpty():
+            return
         if not storage.table_exists(self.spark, self.path):
-            storage.write_partitioned_by_month(fact_rows, self.path, star.FACT_COLUMNS)
+            storage.write_partitioned_by_month(batch, self.path, star.FACT_COLUMNS)
             return
-        batch_path = f"{self.staging}/batch"
-        fact_rows.select(*star.FACT_COLUMNS).write.mode("overwrite").parquet(batch_path)
-        batch = self.spark.read.parquet(batch_path)
-        months = storage.with_trade_month(batch).select(storage.TRADE_MONTH).distinct()
-        stored = self.spark.read.parquet(self.path)
-        touched = stored.join(broadcast_if_small(months), storage.TRADE_MONTH, "left_semi")
         order = ["loaded_at", *staging.WINNER_ORDER[1:]]
         rest = [c for c in star.FACT_COLUMNS if c not in order and c != "price_id"]
         newest = (
-            touched.select(*star.FACT_COLUMNS)
+            self._touched_by(batch)
             .unionByName(batch)
             .groupBy("price_id")
             .agg(F.max(F.struct(*order, *rest)).alias("w"))
@@ -215,7 +225,7 @@ def incremental_refresh(
     seed: DataFrame,
     out_dir: str,
     batch_id: str,
-    fail_on_error: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
     """The daily refresh over a stored state built from ``raw``.
 
@@ -255,7 +265,7 @@ def incremental_refresh(
 
 
 def quality_report_job(
-    spark: SparkSession, raw: DataFrame, seed: DataFrame, out_dir: str, fail_on_error: bool = False
+    spark: SparkSession, raw: DataFrame, seed: DataFrame, out_dir: str, fail_on_error: bool = True
 ) -> DataFrame:
     """Publish the star tables, then write and return the graded quality report."""
     built = build_star(spark, raw, seed, out_dir)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.arith import percent_half_up, safe_add, safe_divide, safe_subtract, width_bucket
-from quotemart.operators.joins import join_dimension
 from quotemart.operators.reshape import star, unpivot
 from quotemart.operators.tables import column_values, date_spine
 from quotemart.plans.star import with_sector
@@ -46,7 +45,7 @@ def sma_crossovers(moving_averages: DataFrame) -> DataFrame:
 def sector_of_symbol(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``sector`` from the company dimension by symbol (NULL when not listed)."""
     sectors = companies.select("symbol", "sector").where(F.col("symbol").isNotNull())
-    return join_dimension(rows, sectors, on="symbol", how="left")
+    return rows.join(sectors, on="symbol", how="left")
 
 
 def sector_breadth(moving_averages: DataFrame, companies: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def latest_prices(fact: DataFrame, companies: DataFrame) -> DataFrame:
         F.col("prev_close").cast("double"),
     )
     names = companies.select("symbol", "company_name", "sector").where(F.col("symbol").isNotNull())
-    return join_dimension(latest, names, on="symbol", how="left").select(
+    return latest.join(names, on="symbol", how="left").select(
         "symbol",
         "company_name",
         "sector",
@@ -116,10 +115,11 @@ def overnight_gaps(fact: DataFrame) -> DataFrame:
     """Per symbol and day after the first: the previous close and the gap from it
     to the day's open, in price and in percent (NULL when the previous close is
     0 or NULL). The fact's return runs open to close, so gaps are what it misses."""
-    prev = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("trade_date"))
-    rows = fact.select("symbol", "trade_date", "open_price", prev.alias("prev_close"))
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    prev, nth = F.lag("close_price").over(days), F.row_number().over(days)
+    rows = fact.select("symbol", "trade_date", "open_price", prev.alias("prev_close"), nth.alias("nth"))
     gap = F.col("open_price") - F.col("prev_close")
-    return rows.where(F.col("prev_close").isNotNull()).select(
+    return rows.where(F.col("nth") > 1).select(
         "symbol",
         "trade_date",
         "prev_close",
@@ -129,6 +129,38 @@ def overnight_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
+def close_to_close_returns(stg: DataFrame) -> DataFrame:
+    """Per symbol and day the return in percent from the previous trading day's close.
+
+    NULL on the first day, and when either close is NULL or the previous one is 0.
+    """
+    prev = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    change = F.col("close_price") - F.col("prev_close")
+    return stg.select("symbol", "trade_date", "close_price", prev.alias("prev_close")).withColumn(
+        "return_pct", percent_half_up(change, F.col("prev_close"), 4).cast("decimal(28,4)")
+    )
+
+
+def stale_bars(stg: DataFrame, raw: DataFrame) -> DataFrame:
+    """Bars last pulled more than a week before the newest pull of their symbol."""
+    newest = raw.groupBy(F.col("symbol").alias("pulled")).agg(F.max("ingestion_date").cast("timestamp_ntz").alias("newest_pull"))
+    joined = stg.join(newest, F.col("symbol").eqNullSafe(F.col("pulled")))
+    late = F.col("newest_pull") > F.col("loaded_at") + F.expr("INTERVAL 7 DAYS")
+    return joined.where(late).select("symbol", "trade_date", "loaded_at", "newest_pull")
+
+
+def sector_rotation_weekly(sector_days: DataFrame) -> DataFrame:
+    """Sectors ranked by their summed daily return in each week (from Monday), and the places gained since the week before."""
+    week = F.trunc("trade_date", "week").alias("week_start")
+    weeks = sector_days.groupBy("sector", week).agg(F.round(F.sum("avg_sector_return"), 10).alias("weekly_return"))
+    best = Window.partitionBy("week_start").orderBy(F.col("weekly_return").desc_nulls_first())
+    weeks = weeks.withColumn("weekly_rank", F.rank().over(best))
+    own = Window.partitionBy("sector").orderBy("week_start")
+    follows = F.lag("week_start").over(own) == F.date_sub("week_start", 7)
+    change = F.when(follows, F.lag("weekly_rank").over(own) - F.col("weekly_rank"))
+    return weeks.withColumn("rank_change", change)
+
+
 def monthly_ohlcv(stg: DataFrame) -> DataFrame:
     """Daily bars resampled to calendar months per symbol."""
     month = F.trunc("trade_date", "month").alias("month_start")

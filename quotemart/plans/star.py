@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quotemart.functions.arith import percent_half_up
 from quotemart.functions.calendar import calendar_attributes, period_end_flags
 from quotemart.functions.keys import date_key, surrogate_key
-from quotemart.operators.joins import join_dimension
 from quotemart.operators.reshape import nullcheck
 
 SEED_COLUMNS = ("symbol", "company_name", "sector", "sub_industry", "market_cap_category")
@@ -36,6 +35,13 @@ FACT_COLUMNS = (
     "loaded_at",
 )
 
+FACT_SCHEMA = (
+    "price_id string, company_key string, date_key string, symbol string, trade_date date,"
+    " open_price decimal(18,4), high_price decimal(18,4), low_price decimal(18,4), close_price decimal(18,4),"
+    " volume bigint, daily_price_change decimal(19,4), daily_return_pct decimal(28,4), daily_range decimal(19,4),"
+    " loaded_at timestamp_ntz"
+)
+
 
 def dim_company(seed: DataFrame) -> DataFrame:
     """One row per company-list row with ``company_key`` = hash of the symbol.
@@ -84,7 +90,7 @@ def fact_daily_prices(stg: DataFrame, companies: DataFrame) -> DataFrame:
     rows with a NULL ``company_key``.
     """
     keys = companies.select("symbol", "company_key").where(F.col("symbol").isNotNull())
-    joined = join_dimension(stg, keys, on="symbol", how="left")
+    joined = stg.join(keys, on="symbol", how="left")
     return joined.select(
         "price_id",
         "company_key",
@@ -104,7 +110,7 @@ def fact_daily_prices(stg: DataFrame, companies: DataFrame) -> DataFrame:
 def with_sector(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``sector`` from the company dimension by ``company_key`` (NULL if unknown)."""
     sectors = companies.select("company_key", "sector").where(F.col("company_key").isNotNull())
-    return join_dimension(facts, sectors, on="company_key", how="left")
+    return facts.join(sectors, on="company_key", how="left")
 
 
 # Reference SQL (DuckDB) of the star schema, built on the staging CTE.

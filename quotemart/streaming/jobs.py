@@ -11,6 +11,8 @@ suits a scheduled run; without it the same job runs continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +40,18 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that keeps its progress in ``checkpoint``, made on its first start.
+
+    Batches are numbered by each stream for itself; with this id in their
+    names, streams that land in one table never touch each other's rows.
+    """
+    path = f"{checkpoint}/stream_id"
+    if not storage.table_exists(spark, path):
+        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first().id
+
+
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True) -> None:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -53,8 +67,10 @@ def streaming_landing(
     """Land each micro-batch of saved responses: accepted rows to the landing
     table, rejects with their reason, one folder per micro-batch."""
 
+    name = f"stream-{stream_id(responses.sparkSession, checkpoint)}"
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        landing.land_payloads(batch, landing_table, rejects_table, f"stream-{batch_id}", fail_on_reject=False)
+        landing.land_payloads(batch, landing_table, rejects_table, f"{name}-{batch_id}", fail_on_reject=False)
 
     _run(responses, land, checkpoint)
 
@@ -80,8 +96,10 @@ def streaming_fact_refresh(
     landing_table = f"{out_dir}/landed/daily_prices_raw"
     rejects_table = f"{out_dir}/landed/rejects"
 
+    name = f"stream-{stream_id(spark, checkpoint)}"
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch_name = f"stream-{batch_id}"
+        batch_name = f"{name}-{batch_id}"
         landing.land_payloads(batch, landing_table, rejects_table, batch_name, fail_on_reject=False)
         landed = spark.read.parquet(landing.batch_folder(landing_table, batch_name))
         store.merge_newest(star.fact_daily_prices(staging.stg_daily_prices(landed), companies))
