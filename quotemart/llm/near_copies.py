@@ -14,9 +14,11 @@ and only members that are still in different components meet afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.llm.components import connected_components
@@ -29,6 +31,7 @@ PERCENT = 75
 WORDS = 5
 _PARTS = 0.34  # parts of a band for each shingle of its largest sets
 _SKETCH_WORDS = 32
+_SHORT_WORDS = 8
 _FILTER_BITS = 1 << 23
 
 
@@ -153,9 +156,15 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _may_be_similar(n_a, n_b, sketch_a, sketch_b):
+def _shortened(sketch: Column) -> Column:
+    """The sketch for fewer groups: each new group holds several of the old ones."""
+    folded = (reduce(Column.bitwiseXOR, (F.get(sketch, F.lit(i)) for i in range(at, _SKETCH_WORDS, _SHORT_WORDS))) for at in range(_SHORT_WORDS))
+    return F.array(*folded)
+
+
+def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column, words: int = _SKETCH_WORDS) -> Column:
     """Sizes and sketches that similar sets can have."""
-    apart = sum(F.bit_count(F.get(sketch_a, F.lit(i)).bitwiseXOR(F.get(sketch_b, F.lit(i)))) for i in range(_SKETCH_WORDS))
+    apart = sum(F.bit_count(F.get(sketch_a, F.lit(i)).bitwiseXOR(F.get(sketch_b, F.lit(i)))) for i in range(words))
     sizes = (100 * n_a >= PERCENT * n_b) & (100 * n_b >= PERCENT * n_a)
     return sizes & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b))
 
@@ -208,13 +217,14 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     apart = shared.join(represented.select("doc_id"), "doc_id", "left_anti").join(grouped, "doc_id", "left")
     apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
     apart = apart.withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same)).where("low < high")
-    apart = apart.join(stands.withColumnRenamed("id", "doc_id"), "doc_id").select("name", "doc_id", "leader", "component", "n", "sketch")
+    apart = apart.join(stands.withColumnRenamed("id", "doc_id"), "doc_id")
+    apart = apart.select("name", "doc_id", "leader", "component", "n", _shortened(F.col("sketch")).alias("sketch"))
     apart = overwrite_table(apart, f"{run}/apart")
     a, b = apart.alias("a"), apart.alias("b")
     met = (F.col("a.name") == F.col("b.name")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     met &= F.col("b.doc_id") != F.col("b.leader")
-    met &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")))
-    rest = a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    met &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")), _SHORT_WORDS)
+    rest = candidates(a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = overwrite_table(_verified(overwrite_table(rest, f"{run}/rest"), texts), f"{run}/more-links")
     if not more.isEmpty():
         grouped = connected_components(links.unionAll(more), f"{run}/second-round").withColumnRenamed("id", "doc_id")
