@@ -46,6 +46,11 @@ SERIES_SCHEMA = StructType([StructField(SERIES_KEY, MapType(StringType(), BAR_SC
 TEXT_SERIES_SCHEMA = StructType([StructField(SERIES_KEY, MapType(StringType(), StringType()))])
 
 
+def _bar_by_fields(text: Column) -> Column:
+    """A bar read field by field, which costs far less inside a lambda than a parser of its own for each bar."""
+    return F.struct(*[F.get_json_object(text, f"$['{f.name}']").alias(f.name) for f in BAR_SCHEMA])
+
+
 def parse_series(response: Column) -> Column:
     """The daily series of a response as ``map<date text, bar struct>``.
 
@@ -55,7 +60,7 @@ def parse_series(response: Column) -> Column:
     """
     parsed = F.from_json(response, SERIES_SCHEMA, {"mode": "PERMISSIVE"})
     texts = F.from_json(response, TEXT_SERIES_SCHEMA, {"mode": "PERMISSIVE"}).getField(SERIES_KEY)
-    one_by_one = F.transform_values(texts, lambda _, bar: F.from_json(bar, BAR_SCHEMA, {"mode": "PERMISSIVE"}))
+    one_by_one = F.transform_values(texts, lambda _, bar: _bar_by_fields(bar))
     return F.coalesce(parsed.getField(SERIES_KEY), one_by_one)
 
 
