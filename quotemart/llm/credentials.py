@@ -36,7 +36,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+_KEY_RUN = re.compile(r"[A-Za-z0-9+/=]{40,}")
+_DIGIT = re.compile(r"[0-9]")
 _ACCOUNT = re.compile(r"""(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,64})""", _NO_CASE)
 _ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]{1,20}|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:/@-]{4,200}")
 
@@ -49,9 +50,19 @@ def strong_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def weak_spans(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of parts that are no secret by themselves."""
-    found = [(*m.span(), "key") for m in _KEY.finditer(text)]
+def _is_key(run: str) -> bool:
+    return len(run) == 40 and "=" not in run and _DIGIT.search(run) is not None
+
+
+def weak_spans(text: str, strong: list[tuple]) -> list[tuple[int, int, str]]:
+    """Start, end and kind of parts that are no secret by themselves.
+
+    Accounts and endpoints are completed by secrets or keys alone, so a text
+    with neither isn't searched for them.
+    """
+    found = [(*m.span(), "key") for m in _KEY_RUN.finditer(text) if _is_key(m[0])]
+    if not found and not strong:
+        return []
     found += [(*m.span(1), "account") for m in _ACCOUNT.finditer(text)] if "=" in text or ":" in text else []
     found += [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
     return found
@@ -81,7 +92,8 @@ def _place(span: tuple[int, int, str]) -> tuple[int, int]:
 
 def secret_spans(text: str) -> tuple[list[tuple], list[tuple]]:
     """The strong spans and the linked weak ones, each by start, then kind."""
-    strong, weak = strong_spans(text), weak_spans(text)
+    strong = strong_spans(text)
+    weak = weak_spans(text, strong)
     return sorted(strong, key=_place), sorted(link(strong, weak) if weak else [], key=_place)
 
 
@@ -100,22 +112,23 @@ def _joined(spans: list[tuple]) -> str:
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Per document: how many secrets of each strong kind it has, all spans, and the text with them masked.
+    """Per document: how many secrets of each strong kind it has, and all spans.
 
     Columns: doc_id, n_assign, n_access, n_hex, n_linked (weak candidates with
-    a partner), base_sha256 (digest of the strong spans), spans
-    (``kind:start:end``, in code points, end exclusive) and masked. A null
-    text has no spans and stays null; repeated rows give repeated results.
+    a partner), base_sha256 (digest of the strong spans) and spans
+    (``kind:start:end``, in code points, end exclusive). A null text has no
+    spans; repeated rows give repeated results. ``masked`` gives the texts
+    without their secrets.
     """
-    kinds = [pa.int64()] * 4 + [pa.string()] * 3
-    names = ["doc_id", "n_assign", "n_access", "n_hex", "n_linked", "base_sha256", "spans", "masked"]
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2
+    names = ["doc_id", "n_assign", "n_access", "n_hex", "n_linked", "base_sha256", "spans"]
 
     def one(text: str | None) -> tuple:
         strong, linked = secret_spans(text or "")
         spans = sorted(strong + linked, key=_place)
         counts = [sum(s[2] == kind for s in strong) for kind in STRONG]
         digest = hashlib.sha256(_joined(strong).encode()).hexdigest()
-        return *counts, len(linked), digest, _joined(spans), mask(text, spans) if spans else text
+        return *counts, len(linked), digest, _joined(spans)
 
     def scan(batches):
         for batch in slices(batches):
@@ -123,7 +136,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(rows, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
-    schema = "doc_id long, n_assign long, n_access long, n_hex long, n_linked long, base_sha256 string, spans string, masked string"
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, n_linked long, base_sha256 string, spans string"
     return id_and_text(docs).mapInArrow(scan, schema)
 
 

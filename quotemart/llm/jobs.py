@@ -45,7 +45,7 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts, digest and spans."""
-    return credentials.scan_secrets(read_table(spark, tables, "documents")).drop("masked")
+    return credentials.scan_secrets(read_table(spark, tables, "documents"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
