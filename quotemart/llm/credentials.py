@@ -31,8 +31,11 @@ REACH = 300
 MASK = "[SECRET]"
 
 _NO_CASE = re.ASCII | re.IGNORECASE
+# password, passwd, secret, token, apikey or api_key, and what is assigned to it. The plain first
+# letter lets the search skip to where a name can start, which it can't do if case is ignored.
 _ASSIGN = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _NO_CASE
+    r"""[pstaPSTA](?i:(?<=p)assword|(?<=p)asswd|(?<=s)ecret|(?<=t)oken|(?<=a)pi_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII,
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
@@ -44,7 +47,7 @@ _ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]{1,20}|postgres|mysql|mongodb|redis
 
 def strong_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of secrets known by their form."""
-    found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     return found
