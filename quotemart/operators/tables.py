@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 _SPINE_UNITS = ("day", "week", "month", "quarter", "year", "hour", "minute", "second")
+_SPINE_RUN = 1 << 16
 _DATE_UNITS = ("day", "week", "month", "quarter", "year")
 
 
@@ -28,8 +29,8 @@ def date_spine(bounds: DataFrame, datepart: str, start_col: str = "start", end_c
     the unit, and values are always added to the original start. ``bounds``
     is a one-row DataFrame (usually an aggregate such as the least and
     greatest trade date) holding ``start_col`` and ``end_col``, so the bounds
-    stay on the executors: the spine is generated by ``sequence`` and
-    ``explode`` without a round trip through the driver. A date start gives
+    stay on the executors. A long spine is first cut into runs of steps, so
+    that no array holds all of it. A date start gives
     dates for units of a day or more. An empty range gives no rows.
     """
     if datepart not in _SPINE_UNITS:
@@ -38,8 +39,10 @@ def date_spine(bounds: DataFrame, datepart: str, start_col: str = "start", end_c
     start = F.col(start_col).cast("timestamp_ntz")
     end = F.col(end_col).cast("timestamp_ntz")
     n = F.timestamp_diff(unit, F.date_trunc(datepart, start), F.date_trunc(datepart, end))
-    steps = F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("_i")
-    spine = bounds.where(n > 0).select(start.alias("_start"), steps)
+    runs = F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(_SPINE_RUN).cast("long"))).alias("_run")
+    runs = bounds.where(n > 0).select(start.alias("_start"), n.alias("_n"), runs)
+    steps = F.explode(F.sequence("_run", F.least(F.col("_run") + _SPINE_RUN, "_n") - 1)).alias("_i")
+    spine = runs.select("_start", steps)
     value = F.timestamp_add(unit, F.col("_i"), F.col("_start"))
     keep_date = isinstance(bounds.schema[start_col].dataType, DateType) and datepart in _DATE_UNITS
     return spine.select((value.cast("date") if keep_date else value).alias(f"date_{datepart}"))

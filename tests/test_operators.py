@@ -75,6 +75,12 @@ def test_url_parts(spark):
     assert rows[0].s == "AB1" and rows[0].k == "KEY#retry" and rows[1].k is None
 
 
+def test_long_date_spine_has_each_second_once(spark):
+    b = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:00' AS start, TIMESTAMP_NTZ '2024-01-03 00:00:01' AS `end`")
+    got = date_spine(b, "second").selectExpr("count(*)", "count(DISTINCT date_second)", "CAST(max(date_second) AS string)").first()
+    assert tuple(got) == (172801, 172801, "2024-01-03 00:00:00")
+
+
 def test_date_spine_excludes_end_and_generate_series(spark):
     b = spark.createDataFrame([(dt.date(2024, 1, 30), dt.date(2024, 4, 2))], "start date, `end` date")
     assert date_spine(b, "day").count() == 63
