@@ -8,9 +8,8 @@ table can be unioned into a single report and run in one job.
 
 Grouped checks aggregate with partial (map-side) aggregation, so a group
 holding a large share of the rows does not gather its rows in one task.
-Ordered checks (sequential values, exclusive ranges) use a window per group;
-their groups are small by nature (the attempts of one task run, the runs of
-one task).
+Ordered checks (sequential values, exclusive ranges) use a window per group,
+so one task sorts all rows of a group.
 """
 
 from __future__ import annotations
@@ -412,18 +411,32 @@ def check_summary(name: str, failures: DataFrame, kind: str = "rows") -> DataFra
     )
 
 
-def grade(summaries: list[DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
-    """Union of check summaries graded 'pass', or their severity ('warn', 'error')."""
+def _by_name(values: dict[str, str] | None, otherwise: Column, as_column=F.expr) -> Column:
+    """``values`` of the row's check_name, or ``otherwise``."""
+    out = otherwise
+    for name, value in (values or {}).items():
+        out = F.when(F.col("check_name") == name, as_column(value)).otherwise(out)
+    return out
+
+
+def grade(
+    summaries: list[DataFrame],
+    severities: dict[str, str] | None = None,
+    warn_if: dict[str, str] | None = None,
+    error_if: dict[str, str] | None = None,
+) -> DataFrame:
+    """Union of check summaries with a status of 'pass', 'warn' or 'error'.
+
+    ``warn_if`` and ``error_if`` give conditions on ``failures`` by check
+    name, such as ``"failures > 10"``; without one any failure counts. A
+    check of severity 'warn' never gets the status 'error'. To check some
+    rows only, filter the table before it is checked.
+    """
     if not summaries:
         raise ValueError("no checks to grade")
-    severities = severities or {}
-    all_rows = reduce(DataFrame.unionByName, summaries)
-    sev = F.lit("error")
-    for name, level in severities.items():
-        sev = F.when(F.col("check_name") == name, F.lit(level)).otherwise(sev)
-    return all_rows.select(
-        "check_name",
-        "failures",
-        sev.alias("severity"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(sev).alias("status"),
-    )
+    severity = _by_name(severities, F.lit("error"), F.lit)
+    failed = F.col("failures") != 0
+    is_error = (F.col("severity") == "error") & _by_name(error_if, failed)
+    status = F.when(is_error, F.lit("error")).when(_by_name(warn_if, failed), F.lit("warn")).otherwise(F.lit("pass"))
+    graded = reduce(DataFrame.unionByName, summaries).select("check_name", "failures", severity.alias("severity"))
+    return graded.withColumn("status", status)

@@ -89,6 +89,13 @@ def test_date_spine_excludes_end_and_generate_series(spark):
     assert [r[0] for r in generate_series(spark, 3).collect()] == [1, 2, 3]
 
 
+def test_grades_follow_severity_and_thresholds(spark):
+    counts = spark.createDataFrame([("a", 0), ("b", 3), ("c", 3), ("d", 3), ("e", 30)], "check_name string, failures long")
+    limits = {"c": "failures > 10", "d": "failures > 10", "e": "failures > 10"}
+    graded = q.grade([counts], {"b": "warn"}, warn_if={"d": "failures > 5"}, error_if=limits)
+    assert {r.check_name: r.status for r in graded.collect()} == {"a": "pass", "b": "warn", "c": "warn", "d": "pass", "e": "error"}
+
+
 def test_reshape_operators(spark):
     df = spark.createDataFrame([("a", "", 1, True), ("b", "x", None, False)], "id string, s string, n int, flag boolean")
     assert nullcheck_table(df).first().s is None
