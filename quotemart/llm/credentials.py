@@ -39,7 +39,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_KEY_RUN = re.compile(r"[A-Za-z0-9+/=]{40,}")
+_KEY_RUN = re.compile(r"[A-Za-z0-9+/]{40,}")
 _DIGIT = re.compile(r"[0-9]")
 _ACCOUNT = re.compile(r"""(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,64})""", _NO_CASE)
 _ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]{1,20}|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:/@-]{4,200}")
@@ -53,8 +53,10 @@ def strong_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _is_key(run: str) -> bool:
-    return len(run) == 40 and "=" not in run and _DIGIT.search(run) is not None
+def _is_key(run: re.Match) -> bool:
+    """Whether a whole run is a key: an equals sign may assign it, but one after it pads other data."""
+    a, b = run.span()
+    return b - a == 40 and not run.string.startswith("=", b) and _DIGIT.search(run[0]) is not None
 
 
 def weak_spans(text: str, strong: list[tuple]) -> list[tuple[int, int, str]]:
@@ -63,7 +65,7 @@ def weak_spans(text: str, strong: list[tuple]) -> list[tuple[int, int, str]]:
     Accounts and endpoints are completed by secrets or keys alone, so a text
     with neither isn't searched for them.
     """
-    found = [(*m.span(), "key") for m in _KEY_RUN.finditer(text) if _is_key(m[0])]
+    found = [(*m.span(), "key") for m in _KEY_RUN.finditer(text) if _is_key(m)]
     if not found and not strong:
         return []
     found += [(*m.span(1), "account") for m in _ACCOUNT.finditer(text)] if "=" in text or ":" in text else []
