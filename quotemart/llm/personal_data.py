@@ -2,7 +2,7 @@
 
 A regular expression proposes spans of each kind. Validators drop impossible
 ones: number ranges, the Luhn checksum of payment cards, the mod-97 checksum of
-bank accounts. Every span has a score, which words that stand before it raise;
+bank accounts. Every span has a score, which words that stand near it raise;
 kinds that plain numbers often resemble need those words.
 
 The expressions never go back over what they have read (possessive
@@ -148,20 +148,57 @@ def _totals_before(lengths: Column) -> Column:
     return _let(lengths, by_block)
 
 
+def _ends(part: Column) -> Column:
+    """A part of a text without its middle, if that is too far from both ends to be context."""
+    ends = F.concat(F.left(part, F.lit(CONTEXT_LENGTH)), F.right(part, F.lit(CONTEXT_LENGTH)))
+    return F.when(F.length(part) > 2 * CONTEXT_LENGTH, ends).otherwise(part)
+
+
+def _context(parts: Column, i: Column) -> Column:
+    """The CONTEXT_LENGTH characters on each side of match ``i``; ``parts`` holds gaps and matches in turn.
+
+    A gap and a match have four characters or more together, so half as many
+    parts as characters reach far enough, however long the text is.
+    """
+    reach = CONTEXT_LENGTH // 2
+    first = F.greatest(F.lit(1), 2 * i + 1 - reach)
+    before = F.array_join(F.slice(parts, first, 2 * i + 2 - first), "")
+    after = F.array_join(F.slice(parts, 2 * i + 3, F.lit(reach + 1)), "")
+    return F.concat_ws("\n", F.right(before, F.lit(CONTEXT_LENGTH)), F.left(after, F.lit(CONTEXT_LENGTH)))
+
+
+def _supported(pairs: Column, parts: Column, words: str) -> Column:
+    """For each match "y" if context words stand near it or near another match of its list, else "n".
+
+    Matches are a list if there are no letters or digits between them.
+    """
+
+    def mark(pair: Column, i: Column, around: Column) -> Column:
+        near = F.lower(_context(around, i)).rlike(rf"\b(?:{words})")
+        return F.concat(F.when(pair["gap"].rlike(r"[\p{L}\p{N}]"), "|").otherwise(""), F.when(near, "y").otherwise("n"))
+
+    marks = _let(parts, lambda around: F.transform(pairs, lambda pair, i: mark(pair, i, around)))
+    lists = F.split(F.array_join(marks, ""), r"\|")
+    shared = F.transform(lists, lambda own: F.when(F.contains(own, F.lit("y")), F.translate(own, "n", "y")).otherwise(own))
+    return F.split(F.array_join(shared, ""), "")
+
+
 def _proposed(text: Column, between: Column, kind: Kind) -> Column:
     """All valid matches of a kind with their places; ``between`` holds the text around them."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.slice(between, F.lit(1), F.size(between) - 1)
     pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    parts = F.flatten(F.zip_with(between, matches, lambda gap, match: F.array(_ends(gap), _ends(F.coalesce(match, F.lit(""))))))
 
     def placed(own: Column) -> Column:
         before = _totals_before(F.transform(own, lambda p: (F.length(p["gap"]) + F.length(p["match"])).cast("long")))
-        return F.filter(F.zip_with(own, before, span), lambda s: s.isNotNull())
+        known = F.struct(before.alias("before"), _supported(own, parts, kind.context).alias("supported"))
+        spans = _let(known, lambda k: F.transform(own, lambda pair, i: span(pair, F.get(k["before"], i), F.get(k["supported"], i))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    def span(pair: Column, before: Column) -> Column:
+    def span(pair: Column, before: Column, supported: Column) -> Column:
         start = before + F.length(pair["gap"])
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_LENGTH))).rlike(rf"\b(?:{kind.context})")
-        score = F.lit(kind.score) + F.when(near, CONTEXT_RAISES).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(supported == "y", CONTEXT_RAISES).otherwise(0.0)
         found = F.struct(
             F.lit(kind.name).alias("kind"),
             start.alias("start"),
