@@ -19,8 +19,6 @@ from quotemart.llm.documents import id_and_text, slices
 from quotemart.llm.text import utf8
 
 ERROR_RATE = 0.05
-# Shorter items must occur unchanged: their pieces would be found anywhere.
-SHORTEST_CHANGED = 60
 ITEMS_A_PASS = 20_000
 # A-Z to a-z; ASCII marks and controls to a blank.
 _FOLD = bytes(
@@ -72,7 +70,7 @@ class ItemFinder:
             words = fold(text)
             if not words.strip():
                 continue
-            budget = int(len(words) * error_rate) if len(words) >= SHORTEST_CHANGED else 0
+            budget = int(len(words) * error_rate)
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 pieces.setdefault(words[a:b], []).append((len(self._items), a))
