@@ -86,16 +86,17 @@ class ItemFinder:
             return []
         words = fold(text)
         best: dict[int, tuple[int, int]] = {}
-        seen: dict[int, int] = {}  # by item: up to where starts have been tried
+        tried: set[tuple[int, int]] = set()  # items, and the group of neighbouring starts that a window covered
         for end, (length, uses) in self._automaton.iter(words):
             for i, offset in uses:
                 _, item, budget = self._items[i]
-                start = max(0, end + 1 - length - offset - budget)
-                if start < seen.get(i, -1) or best.get(i, (1,))[0] == 0:
+                group = max(0, end + 1 - length - offset - budget) // (budget + 1)
+                if (i, group) in tried or best.get(i, (1,))[0] == 0:
                     continue
-                window = words[start : start + len(item) + 3 * budget]
+                tried.add((i, group))
+                start = group * (budget + 1)
+                window = words[start : start + len(item) + 4 * budget]
                 distance, stop = closest_end(item, window)
-                seen[i] = start + budget + 1 if budget else start + 1
                 if distance <= budget and distance < best.get(i, (budget + 1,))[0]:
                     best[i] = distance, start + stop
         found = []
