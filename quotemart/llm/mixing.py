@@ -24,9 +24,8 @@ _STEPS = 40
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Blanks in a text plus one; 0 for a null or empty text."""
-    blanks = F.length(text) - F.length(F.replace(text, F.lit(" ")))
-    return F.when(F.length(text) > 0, blanks + 1).otherwise(0).cast("long")
+    """A token for every four bytes begun, as not every script puts blanks between words; 0 for a null text."""
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long")
 
 
 def _sum(values: Column, of: Callable[[Column], Column]) -> Column:
