@@ -10,6 +10,7 @@ exception that relaxes a licence.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ FREEDOM = {
 UNKNOWN = 0.5
 
 _BINDS = {"or": 1, "and": 2, "with": 3}
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]{1,400})", re.IGNORECASE)
-_PART = re.compile(r"\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*")
+_TAGGED = re.compile(r"spdx-license-identifier:(?=[^\r\n])", re.IGNORECASE)
+_PART = re.compile(r"[()\r\n]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 # A-Z to a-z; everything in ASCII but letters and digits to a blank.
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
@@ -61,11 +62,13 @@ def freedom(label: str) -> float:
     return FREEDOM[max(found, key=len)] if found else UNKNOWN
 
 
-def postfix(expression: str) -> list[str]:
-    """A licence expression in postfix order; reading stops where it is no longer an expression."""
+def postfix(text: str, start: int = 0) -> list[str]:
+    """The licence expression at ``start`` in postfix order; reading stops with the line or where it is no longer an expression."""
     out, waiting, after_name = [], [], False
-    for part in _PART.findall(expression):
-        word = part.lower()
+    for part in _PART.finditer(text, start):
+        word = part[0].lower()
+        if word in "\r\n":
+            break
         if word in _BINDS or word == ")":
             if not after_name:
                 break
@@ -86,20 +89,20 @@ def postfix(expression: str) -> list[str]:
     return out + [w for w in reversed(waiting) if w != "("]
 
 
-def evaluate(expression: str) -> tuple[float, list[str]]:
-    """How freely a text under ``expression`` may be used (0 to 1), and the licences it names."""
-    stack, names = [], []
-    for word in postfix(expression):
+def evaluate(text: str, start: int = 0) -> tuple[float, list[str]]:
+    """How freely a text under the expression at ``start`` may be used (0 to 1), and the licences it names."""
+    stack, names = [], Counter()
+    for word in postfix(text, start):
         if word not in _BINDS:
             stack.append((freedom(word), word))
-            names.append(word)
+            names[word] += 1
         elif len(stack) > 1:
             (b, exception), (a, name) = stack.pop(), stack.pop()
             if word == "with":
-                names.remove(exception)
+                names[exception] -= 1
                 a = (a + 1) / 2
             stack.append((max(a, b) if word == "or" else min(a, b) if word == "and" else a, name))
-    return (stack[-1][0] if stack else UNKNOWN), names
+    return (stack[-1][0] if stack else UNKNOWN), list(names.elements())
 
 
 def _automaton():
@@ -127,8 +130,9 @@ def scan_text(text: bytes, automaton) -> tuple:
         elif phrase in NOTICES:
             labels.add(NOTICES[phrase])
         elif not scores:
-            for found in _EXPRESSION.findall(text.decode("utf-8", "replace")):
-                score, names = evaluate(found)
+            whole = text.decode("utf-8", "replace")
+            for tag in _TAGGED.finditer(whole):
+                score, names = evaluate(whole, tag.end())
                 scores.append(score)
                 labels.update(names)
             scores = scores or [UNKNOWN]
