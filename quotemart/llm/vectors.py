@@ -54,10 +54,12 @@ def _blocks(vectors: DataFrame) -> DataFrame:
 
 
 class CellFile:
-    """A block's vectors and their cells."""
+    """A block's vectors and their cells. Rows may share an id."""
 
-    def __init__(self, numbers: np.ndarray):
+    def __init__(self, ids: np.ndarray, numbers: np.ndarray):
         self.numbers = numbers
+        self._ids = ids
+        self._repeats = len(np.unique(ids)) < len(ids)
         self._low = numbers.min(axis=0).astype(np.float64)
         self._width = np.maximum(1.0, (numbers.max(axis=0) - self._low + 1) / CELLS)
         self.cells = ((numbers - self._low) / self._width).astype(np.uint8)
@@ -70,18 +72,23 @@ class CellFile:
         bound += (middle + np.abs(q) @ (self._width / 2))[:, None]
         return bound + 1 + 1e-9 * np.abs(bound)  # for rounding
 
+    def _least_of_best(self, places: np.ndarray, scores: np.ndarray, k: int) -> int | None:
+        """The ``k``-th best score if each id counts once, with its best row; None if there are fewer ids."""
+        if self._repeats:
+            order = np.argsort(-scores, kind="stable")
+            scores = scores[order[np.unique(self._ids[places[order]], return_index=True)[1]]]
+        return np.partition(scores, -k)[-k] if len(scores) >= k else None
+
     def best(self, query: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of all vectors that may be among the ``k`` best of those allowed."""
+        """Places and scores of all rows that may be among those of the ``k`` best ids allowed."""
         order = np.argsort(-np.where(allowed, bounds, -np.inf), kind="stable")[: int(allowed.sum())]
-        places, scores, at, step = order[:0], np.empty(0, np.int64), 0, 8 * k
-        while at < len(order):
-            if len(scores) >= k and bounds[order[at]] < np.partition(scores, -k)[-k]:
-                break
+        places, scores, at, step, least = order[:0], np.empty(0, np.int64), 0, 8 * k, None
+        while at < len(order) and (least is None or bounds[order[at]] >= least):
             part = order[at : at + step]
             places, scores = np.append(places, part), np.append(scores, self.numbers[part] @ query)
-            at, step = at + step, 2 * step
-        if len(scores) > k:
-            near = scores >= np.partition(scores, -k)[-k]
+            at, step, least = at + step, 2 * step, self._least_of_best(places, scores, k)
+        if least is not None:
+            near = scores >= least
             places, scores = places[near], scores[near]
         return places, scores
 
@@ -110,7 +117,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         for batch in batches:
             for size, ids, own, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                file = CellFile(np.frombuffer(own, np.int64).reshape(-1, size))
+                file = CellFile(ids, np.frombuffer(own, np.int64).reshape(-1, size))
                 queries = np.frombuffer(queries, np.int64).reshape(-1, size)
                 for at in range(0, len(queries), 256):
                     bounds = file.highest_scores(queries[at : at + 256])
