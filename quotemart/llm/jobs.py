@@ -19,13 +19,16 @@ from quotemart.llm import (
     mixing,
     near_copies,
     personal_data,
+    pieces,
     quality,
+    term_audit,
     tokens,
     vectors,
 )
 from quotemart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,3 +81,20 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vectors.nearest_vectors(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and each source's typical terms."""
+    return term_audit.audit_sources(read_table(spark, tables, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's number of tokens under PIECE_MODEL, with digests of its ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    decoded = pieces.decode_ids(pieces.encode_texts(read_table(spark, tables, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        pieces.digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
