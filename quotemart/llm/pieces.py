@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from quotemart.llm.documents import id_and_text, slices
 from quotemart.llm.text import utf8
 
 BLANK = "▁"  # stands for a space inside pieces
-_UNKNOWN = -1
 _REMEMBERED_LENGTH = 24
 _PROBE = "Probe  of\na model: l'été, 月 \U0001f9ff 1234 \x00 aaaaaaa"
 
@@ -57,15 +57,29 @@ class PieceTable:
         self._merged = {}
         self._left, self._right = list(range(len(order))), list(range(len(order)))
         self._build([names[i] for i in order])
-        self.fits = lru_cache(maxsize=1 << 16)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 17)(self._fits)
 
-        # No piece holds a blank after another character, or one of these: texts can be cut there.
-        if any(BLANK in name.lstrip(BLANK) for name in names):
-            raise ValueError("pieces of the model reach over blanks")
-        lone = "".join(c for c in "\n\t\r" if not any(c in name and len(name) > 1 for name in names))
-        self._stretches = re.compile(f"{BLANK}*[^{BLANK}{lone}]+|{BLANK}+" + (f"|[{lone}]" if lone else ""))
+        self._stretches = self._cuts([names[i] for i in order])
         self._most, self._known, self._older = most, {}, {}
 
+    @staticmethod
+    def _cuts(names: list[str]) -> re.Pattern:
+        """Cuts a text into stretches that no piece reaches over, so that most are words, which texts repeat.
+
+        A stretch ends before a blank, and after letters. Characters that some
+        piece joins to a following mark don't count as letters here.
+        """
+        lone = "".join(c for c in "\n\t\r" if not any(c in name and len(name) > 1 for name in names))
+        letter = re.compile(r"[^\W\d_]")
+        joined = {a for name in names for a, b in pairwise(name) if letter.match(a) and not letter.match(b)}
+        others = re.escape("".join(sorted(joined)))
+        letters, mark = f"[^\\W\\d_{others}]", f"(?:[^\\w{BLANK}{lone}]|[\\d_{others}])"
+        cuts = f"{BLANK}+{mark}*{letters}*|{mark}+{letters}*|{letters}+"
+        cuts = re.compile(cuts + (f"|[{lone}]" if lone else ""))
+        if any(len(cuts.findall(name)) != 1 for name in names):
+            raise ValueError("pieces of the model reach over blanks")
+        return cuts
+
     def _build(self, names: list[str]) -> None:
         """Finds the two parts that each piece is merged from; a piece that merging never makes is left out."""
         from ahocorasick import Automaton
@@ -81,10 +95,10 @@ class PieceTable:
                     continue
                 self._left[at], self._right[at] = a, b
                 self._merged[a, b] = at
+                self._automaton.add_word(name, at)
             place[name] = at
-            self._automaton.add_word(name, at)
-        if len(self._automaton):
-            self._automaton.make_automaton()
+        self._single = {name: at for name, at in place.items() if len(name) == 1}
+        self._automaton.make_automaton()
 
     def _fits(self, a: int, b: int, limit: int | None = None) -> bool:
         """Whether merging leaves piece ``a`` before piece ``b`` as they are.
@@ -107,40 +121,43 @@ class PieceTable:
                 limit, b = b + 1, self._left[b]
 
     def _encode_stretch(self, text: str) -> list[int]:
-        last, sizes, fits = [_UNKNOWN] * len(text), self._sizes, self.fits
+        last, done = list(map(self._single.get, text)), -1  # a character without a piece has None
+        sizes, fits = self._sizes, self.fits
         for end, piece in self._automaton.iter(text):
-            if last[end] == _UNKNOWN:  # a prefix has one last piece
+            if end != done:  # a prefix has one last piece
                 before = end - sizes[piece]
-                if before < 0 or last[before] == _UNKNOWN or fits(last[before], piece):
-                    last[end] = piece
+                if before < 0 or last[before] is None or fits(last[before], piece):
+                    last[end], done = piece, end
         ids, at = [], len(text) - 1
         while at >= 0:
             piece = last[at]
-            if piece == _UNKNOWN:
+            if piece is None:
                 ids.extend(self._byte[b] for b in reversed(text[at].encode()))
                 at -= 1
             else:
                 ids.append(self._ids[piece])
-                at -= self._sizes[piece]
+                at -= sizes[piece]
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end."""
         if not text:
             return np.empty(0, np.int32)
-        known, found = self._known, []
-        for stretch in self._stretches.findall(BLANK + text.replace(" ", BLANK)):
-            ids = known.get(stretch)
-            if ids is None:
-                ids = self._older.get(stretch) or array("i", self._encode_stretch(stretch)).tobytes()
-                if len(stretch) <= _REMEMBERED_LENGTH:
-                    if len(known) >= self._most:
-                        self._older, self._known = known, {}
-                        known = self._known
-                    known[stretch] = ids
-            found.append(ids)
+        stretches = self._stretches.findall(BLANK + text.replace(" ", BLANK))
+        found = list(map(self._known.get, stretches))
+        if None in found:
+            found = [self._learned(s) if ids is None else ids for s, ids in zip(stretches, found, strict=True)]
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
+    def _learned(self, stretch: str) -> bytes:
+        """The ids of a stretch as bytes, which are remembered if it is short."""
+        ids = self._known.get(stretch) or self._older.get(stretch) or array("i", self._encode_stretch(stretch)).tobytes()
+        if len(stretch) <= _REMEMBERED_LENGTH:
+            if len(self._known) >= self._most:
+                self._older, self._known = self._known, {}
+            self._known[stretch] = ids
+        return ids
+
     def decode(self, ids: list[int]) -> str:
         """The text of some ids. Bytes that spell no character become U+FFFD."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
@@ -194,7 +211,9 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches):
         table = _piece_table(shared.value)
         for batch in slices(batches):
-            texts = [table.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            ends = np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            ids = batch.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
+            texts = [table.decode(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -26,12 +26,12 @@ def test_ids_and_texts_equal_the_library(spark, model_file, library):
     texts = [None, "", " ", "  a  b ", "\n\t\r\n", "a\x00b", "▁▁ a", "é😀 ﬁ", "<s> <0x41> </s>", "x" * 70_000, " " * 9_999, "月亮绕着地球转" * 3_000, "same", "same"]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate([*texts, "same"])], SCHEMA)
     docs = docs.unionAll(docs.where("text = 'same'"))
-    encoded = pieces.encode_texts(docs, model_file)
+    encoded = pieces.encode_texts(docs, model_file).unionAll(spark.createDataFrame([(0, None)], "doc_id long, ids array<int>"))
     rows = pieces.decode_ids(encoded, model_file).collect()
-    assert len(rows) == len(texts) + 4
+    assert len(rows) == len(texts) + 5
     for row in rows:
         ids = library.encode([*texts, "same"][row.doc_id] or "")
-        assert row.ids == ids and row.text == library.decode(ids), row.doc_id
+        assert (row.ids or []) == ids and row.text == library.decode(ids), row.doc_id
     assert pieces.encode_texts(docs.where("false"), model_file).count() == 0
 
 
