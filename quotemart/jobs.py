@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.operators.reshape import nullcheck_table
-from quotemart.plans import analytics, checks, landing, monitoring, refresh, reports, staging, star
+from quotemart.plans import analytics, archive, checks, landing, monitoring, refresh, reports, staging, star
 from quotemart.sources import storage
 from quotemart.sources.tables import FETCH_LOG, RESPONSES, Tables, table_path
 from quotemart.streaming import jobs as streams
@@ -137,6 +137,17 @@ def union_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.union_landing(t.raw, t.responses)
 
 
+def landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return landing.landing_reconciliation(t.fetch_log, t.raw, t.responses)
+
+
+def landing_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one table per year of landing to the current database; return all of them as one table."""
+    archive.write_landing_archives(spark, Tables(spark, base_dir).raw, f"{storage.new_run_dir(spark, 'landing_archive')}/tables")
+    return archive.read_landing_archives(spark)
+
+
 # Streaming.
 
 
@@ -179,6 +190,10 @@ def bar_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.bar_restatements(Tables(spark, base_dir).raw)
 
 
+def bar_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staging.bar_versions(Tables(spark, base_dir).raw)
+
+
 def landing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.landing_lag(Tables(spark, base_dir).raw)
 

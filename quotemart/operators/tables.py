@@ -136,32 +136,47 @@ def union_relations(
 
 
 def _like(pattern: str) -> re.Pattern:
-    """A case-insensitive SQL LIKE pattern (``%`` and ``_``) as a regex."""
-    parts = (".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+    """A case-insensitive SQL LIKE pattern (``%`` and ``_``, or ``\\_`` for the character itself) as a regex."""
+    parts = (".*" if ch == "%" else "." if ch == "_" else re.escape(ch[-1]) for ch in re.findall(r"\\.|.", pattern, re.DOTALL))
     return re.compile("".join(parts), re.IGNORECASE | re.DOTALL)
 
 
+def exactly(text: str) -> str:
+    """The LIKE pattern that only ``text`` matches."""
+    return re.sub(r"([%_\\])", r"\\\1", text)
+
+
+def matching_tables(spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = "") -> list[tuple[str, str]]:
+    """Database and name of the catalog tables that match case-insensitive LIKE patterns; temporary views never do."""
+    schema_re, table_re = _like(schema_pattern), _like(table_pattern)
+    exclude_re = _like(exclude) if exclude else None
+    return sorted(
+        (db.name, t.name)
+        for db in spark.catalog.listDatabases()
+        if schema_re.fullmatch(db.name)
+        for t in spark.catalog.listTables(db.name)
+        if not t.isTemporary and table_re.fullmatch(t.name) and not (exclude_re and exclude_re.fullmatch(t.name))
+    )
+
+
 def union_by_pattern(
     spark: SparkSession,
     schema_pattern: str,
     table_pattern: str,
     exclude: str = "",
+    with_schema: bool = True,
     **union_options,
 ) -> DataFrame:
     """Union every catalog table whose database and name match case-insensitive
     LIKE patterns, less names matching ``exclude``; a prefix is ``'prefix%'``.
 
+    The lineage column names a table as ``database.table``, or without its
+    database unless ``with_schema``.
+
     Only catalog names pass through the driver; the tables stay distributed.
     """
-    schema_re, table_re = _like(schema_pattern), _like(table_pattern)
-    exclude_re = _like(exclude) if exclude else None
-    picked = sorted(
-        (db.name, t.name)
-        for db in spark.catalog.listDatabases()
-        if schema_re.fullmatch(db.name)
-        for t in spark.catalog.listTables(db.name)
-        if not t.isTemporary and table_re.fullmatch(t.name) and not (exclude_re and exclude_re.fullmatch(t.name))
-    )
+    picked = matching_tables(spark, schema_pattern, table_pattern, exclude)
     if not picked:
         raise ValueError("no table matches the patterns")
-    return union_relations([(f"{db}.{n}", spark.table(f"{db}.{n}")) for db, n in picked], **union_options)
+    named = [(f"{db}.{n}" if with_schema else n, spark.table(f"`{db}`.`{n}`")) for db, n in picked]
+    return union_relations(named, **union_options)

@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.payload import REJECT_KEYS, SERIES_KEY
+from quotemart.operators.intervals import summarise_answers
 from quotemart.operators.tables import union_relations
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 SCREEN_COLUMNS = ("file_path", "symbol", "status", "reason", "bar_count")
 LANDED_COLUMNS = ("symbol", "ingestion_date", "api_response")
+# A request without an answer after this time has timed out.
+REQUEST_TIMEOUT_SECONDS = 30
 
 
 class LandingRejected(RuntimeError):
@@ -186,6 +189,30 @@ def union_landing(raw: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def landing_reconciliation(
+    fetch_log: DataFrame, raw: DataFrame, responses: DataFrame, timeout_seconds: int = REQUEST_TIMEOUT_SECONDS
+) -> DataFrame:
+    """What became of every logged request: its response is landed, waiting or missing.
+
+    A response answers a request for the same symbol if it came within the
+    timeout. Landed responses count before waiting ones, whose bodies need not
+    be acceptable. ``responded_at`` is the earliest answer where the request's
+    status was found. Repeated log lines are one request.
+    """
+    requests = fetch_log.dropDuplicates(["request_id"]).select("request_id", "symbol", "requested_at", "outcome")
+    landed = raw.select("symbol", F.col("ingestion_date").alias("landed_at"), F.lit(None).cast("timestamp_ntz").alias("waiting_since"))
+    waiting = responses.select(
+        symbol_from_path(F.col("file_path")).alias("symbol"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        F.col("fetched_at").cast("timestamp_ntz").alias("waiting_since"),
+    )
+    answers = landed.unionByName(waiting).withColumn("responded_at", F.coalesce("landed_at", "waiting_since"))
+    first = [F.min(c).alias(c) for c in ("landed_at", "waiting_since")]
+    traced = summarise_answers(requests, answers, ["symbol"], "requested_at", "responded_at", timeout_seconds, *first)
+    status = F.when(F.col("landed_at").isNotNull(), "landed").when(F.col("waiting_since").isNotNull(), "waiting").otherwise("missing")
+    return traced.select(*requests.columns, status.alias("status"), F.coalesce("landed_at", "waiting_since").alias("responded_at"))
+
+
 # Reference SQL (DuckDB) of screening and landing.
 SCREEN_PAYLOADS_SQL = """
 WITH s AS (
@@ -216,6 +243,26 @@ SELECT status, count(*) AS response_count, count(DISTINCT symbol) AS symbol_coun
        CASE WHEN status = 'accepted' THEN CAST(sum(bar_count) AS BIGINT) END AS bar_count
 FROM (""" + SCREEN_PAYLOADS_SQL + """) GROUP BY status"""
 
+LANDING_RECONCILIATION_SQL = f"""
+WITH requests AS (
+    SELECT DISTINCT ON (request_id) request_id, symbol, requested_at, outcome FROM fetch_log
+),
+waiting AS (
+    SELECT split_part(regexp_extract(file_path, '[^/]*$'), '_', 1) AS symbol, fetched_at FROM api_responses
+),
+traced AS (
+    SELECT r.*,
+           (SELECT min(d.ingestion_date) FROM daily_prices_raw d WHERE d.symbol = r.symbol
+            AND d.ingestion_date BETWEEN r.requested_at AND r.requested_at + INTERVAL {REQUEST_TIMEOUT_SECONDS} SECOND) AS landed_at,
+           (SELECT min(w.fetched_at) FROM waiting w WHERE w.symbol = r.symbol
+            AND w.fetched_at BETWEEN r.requested_at AND r.requested_at + INTERVAL {REQUEST_TIMEOUT_SECONDS} SECOND) AS waiting_since
+    FROM requests r
+)
+SELECT request_id, symbol, requested_at, outcome,
+       CASE WHEN landed_at IS NOT NULL THEN 'landed' WHEN waiting_since IS NOT NULL THEN 'waiting' ELSE 'missing' END AS status,
+       coalesce(landed_at, waiting_since) AS responded_at
+FROM traced"""
+
 UNION_LANDING_SQL = """
 SELECT 'daily_prices_raw' AS source_relation, symbol, ingestion_date, api_response,
        CAST(NULL AS VARCHAR) AS file_path, CAST(NULL AS TIMESTAMP) AS fetched_at, CAST(NULL AS VARCHAR) AS body

@@ -48,6 +48,7 @@ class FactStore:
         self.staging = f"{self.path}__staging"
         self.progress = f"{self.path}__progress"
         self.swaps = f"{self.path}__swaps"
+        self.first_load = f"{self.path}__first_load"
 
     def read(self) -> DataFrame:
         """The stored fact; without rows before the first load."""
@@ -128,6 +129,20 @@ class FactStore:
             storage.write_partitioned_by_month(staged, self.path, star.FACT_COLUMNS, dynamic=True)
             self._note(-1)
 
+    def is_loaded(self) -> bool:
+        """Whether ``load_history`` has ended."""
+        return storage.table_exists(self.spark, self.first_load)
+
+    def load_history(self, fact_rows: DataFrame) -> None:
+        """The first load of a store that ``merge_newest`` then keeps current.
+
+        Months are moved into the store one by one, so a stopped load leaves a
+        readable table without some of them. The end of the load is noted, and
+        until then every start has to load again, which only adds what is missing.
+        """
+        self.merge_newest(fact_rows)
+        self.spark.range(1).write.mode("overwrite").parquet(self.first_load)
+
     def merge_newest(self, fact_rows: DataFrame) -> None:
         """Merge rows so that each ``price_id`` keeps its newest bar.
 

@@ -12,7 +12,7 @@ copies of a bar that arrive in one task are collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.keys import surrogate_key
@@ -120,6 +120,37 @@ def bar_restatements(raw: DataFrame) -> DataFrame:
     )
 
 
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every bar's history: one row for each stretch of pulls that gave the same values.
+
+    ``valid_from`` is the stretch's first pull, ``valid_to`` that of the next
+    stretch, NULL for the values that staging keeps. Values that return after
+    a change are a version of their own. Of bars landed at the same time
+    staging's order picks one. A window holds only the pulls of one symbol and
+    day, so a symbol polled far more often than others is no burden.
+    """
+    greatest = F.max(F.struct(*WINNER_ORDER[1:])).alias("bar")
+    pulls = flatten_bars(raw).groupBy("symbol", "trade_date", "ingestion_date").agg(greatest)
+    history = Window.partitionBy("symbol", "trade_date").orderBy("ingestion_date")
+    before = F.lag("bar").over(history)
+    starts = pulls.withColumn("before", before).where(~F.col("bar").eqNullSafe(F.col("before")))
+    return starts.select(
+        "symbol",
+        "trade_date",
+        F.row_number().over(history).alias("version_no"),
+        *[F.col(f"bar.{c}").alias(c) for c in BAR_VALUES],
+        F.col("ingestion_date").alias("valid_from"),
+        F.lead("ingestion_date").over(history).alias("valid_to"),
+    )
+
+
+def bars_known_at(versions: DataFrame, moment) -> DataFrame:
+    """The bars of a version history as they were known at ``moment``, a text, a datetime or a Column."""
+    at = moment if isinstance(moment, Column) else F.lit(moment).cast("timestamp_ntz")
+    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return versions.where(valid).select("symbol", "trade_date", *BAR_VALUES)
+
+
 def landing_lag(raw: DataFrame) -> DataFrame:
     """Per (symbol, trade_date) the first landing of the bar and its delay in hours
     after midnight of the trade date."""
@@ -204,6 +235,28 @@ JOIN firsts f ON f.symbol IS NOT DISTINCT FROM v.symbol AND f.trade_date = v.tra
 JOIN stg s ON s.symbol IS NOT DISTINCT FROM v.symbol AND s.trade_date = v.trade_date
 WHERE v.version_count > 1"""
 
+BAR_VERSIONS_SQL = f"""WITH {BARS_CTE},
+pulls AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trade_date, ingestion_date
+        ORDER BY close_price DESC NULLS LAST, open_price DESC NULLS LAST,
+                 high_price DESC NULLS LAST, low_price DESC NULLS LAST, volume DESC NULLS LAST) AS nth
+    FROM bars
+),
+compared AS (
+    SELECT *, lag((open_price, high_price, low_price, close_price, volume)) OVER history AS before
+    FROM pulls WHERE nth = 1
+    WINDOW history AS (PARTITION BY symbol, trade_date ORDER BY ingestion_date)
+),
+starts AS (
+    SELECT * FROM compared WHERE (open_price, high_price, low_price, close_price, volume) IS DISTINCT FROM before
+)
+SELECT symbol, trade_date, CAST(row_number() OVER history AS INTEGER) AS version_no,
+       open_price, high_price, low_price, close_price, volume,
+       ingestion_date AS valid_from, lead(ingestion_date) OVER history AS valid_to
+FROM starts
+WINDOW history AS (PARTITION BY symbol, trade_date ORDER BY ingestion_date)"""
+
 LANDING_LAG_SQL = f"""WITH {BARS_CTE}
 SELECT symbol, trade_date, min(ingestion_date) AS first_loaded_at,
        epoch_us(min(ingestion_date) - CAST(trade_date AS TIMESTAMP)) / 3600000000.0 AS lag_hours

@@ -85,14 +85,15 @@ def streaming_fact_refresh(
 ) -> FactStore:
     """Keep the fact current from a stream of saved responses.
 
-    The store starts as the fact over ``history`` (the raw landing table).
+    The store starts as the fact over ``history`` (the raw landing table); if
+    that load was stopped, the next start repeats it.
     Each micro-batch is landed, staged and merged so that every bar keeps its
     newest pull whatever the arrival order.
     """
     companies = storage.overwrite_table(star.dim_company(seed), f"{out_dir}/dim_company")
     store = FactStore(spark, f"{out_dir}/fact_daily_prices")
-    if not storage.table_exists(spark, store.path):
-        store.merge_newest(star.fact_daily_prices(staging.stg_daily_prices(history.select(*RAW_COLUMNS)), companies))
+    if not store.is_loaded():
+        store.load_history(star.fact_daily_prices(staging.stg_daily_prices(history.select(*RAW_COLUMNS)), companies))
     landing_table = f"{out_dir}/landed/daily_prices_raw"
     rejects_table = f"{out_dir}/landed/rejects"
 
