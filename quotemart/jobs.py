@@ -217,6 +217,15 @@ def sma_crossovers(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sma_crossovers(_moving_averages(Tables(spark, base_dir)))
 
 
+def signal_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.signal_trades(reports.sma_crossovers(_moving_averages(Tables(spark, base_dir))))
+
+
+def sector_weighted_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.sector_weighted_portfolio(reports.close_to_close_returns(_stg(t)), star.dim_company(t.seed))
+
+
 def sector_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.sector_breadth(_moving_averages(t), star.dim_company(t.seed))
@@ -324,6 +333,16 @@ def requests_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.requests_by_host(Tables(spark, base_dir).fetch_log)
 
 
+def unexpected_http_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.unexpected_http_statuses(Tables(spark, base_dir).fetch_log)
+
+
+def log_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    out = storage.new_run_dir(spark, "log_quality_report")
+    return refresh.log_quality_job(spark, t.fetch_log, t.task_runs, t.seed, out, fail_on_error=False)
+
+
 def api_key_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.api_key_usage(Tables(spark, base_dir).fetch_log)
 

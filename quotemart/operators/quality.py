@@ -14,6 +14,7 @@ so one task sorts all rows of a group.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -411,6 +412,60 @@ def check_summary(name: str, failures: DataFrame, kind: str = "rows") -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class CountedCheck:
+    """A check whose failures ``count_together`` counts, over the rows for which ``where`` is true.
+
+    ``kind`` says what fails: 'not_null' a NULL in ``column``; 'unique' a value
+    held by more than one row; 'relationships' a row whose value equals none in
+    ``parent``, a one-column table (so does NULL; leave it out with ``where``);
+    'row_count' counts the rows themselves.
+    """
+
+    name: str
+    kind: str
+    column: str | None = None
+    where: str = "true"
+    parent: DataFrame | None = None
+
+
+def count_together(df: DataFrame, checks: list[CountedCheck]) -> DataFrame:
+    """Failures of several checks on one table as (check_name, failures), in one pass over it.
+
+    Rows become one flag for each check. If values have to be unique, flags
+    are summed by value first, and only those sums are shuffled. Each further
+    column with unique values takes a pass of its own.
+    """
+    rows, flags = df, []
+    for i, check in enumerate(checks):
+        if check.kind == "relationships":
+            rows = rows.join(check.parent.toDF(f"_parent_{i}").distinct(), F.col(check.column) == F.col(f"_parent_{i}"), "left")
+        failing = {
+            "not_null": lambda c=check: F.col(c.column).isNull(),
+            "unique": lambda c=check: F.col(c.column).isNotNull(),
+            "relationships": lambda i=i: F.col(f"_parent_{i}").isNull(),
+            "row_count": lambda: F.lit(True),
+        }[check.kind]()
+        flags.append(F.when(F.expr(check.where) & failing, 1).otherwise(0).cast("long").alias(f"_flag_{i}"))
+
+    unique = {c.column: [] for c in checks if c.kind == "unique"}
+    others = []
+    for i, check in enumerate(checks):
+        (unique[check.column] if check.kind == "unique" else others).append(i)
+    passes = [[column, own, []] for column, own in unique.items()] or [[None, [], []]]
+    passes[0][2] = others
+    found = []
+    for column, held, summed in passes:
+        counted = rows.select(*([F.col(column).alias("_value")] if column else []), *(flags[i] for i in (*held, *summed)))
+        if column:
+            counted = counted.groupBy("_value").agg(*(F.sum(f"_flag_{i}").alias(f"_flag_{i}") for i in (*held, *summed)))
+        totals = [(i, F.count_if(F.col(f"_flag_{i}") > 1)) for i in held]
+        totals += [(i, F.coalesce(F.sum(f"_flag_{i}"), F.lit(0).cast("long"))) for i in summed]
+        named = F.array(*(F.struct(F.lit(checks[i].name).alias("check_name"), n.alias("failures")) for i, n in totals))
+        found.append(counted.agg(named.alias("_found")).select(F.explode("_found").alias("_one")).select("_one.*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _by_name(values: dict[str, str] | None, otherwise: Column, as_column=F.expr) -> Column:
     """``values`` of the row's check_name, or ``otherwise``."""
     out = otherwise

@@ -132,32 +132,80 @@ def quality_report(
 
     Names are ``<test>_<column>_<table>``; failures count NULL rows for
     not_null, repeated non-NULL values for unique and orphan child rows for
-    relationships. All twelve aggregates form one plan.
+    relationships. Each table's checks are counted in one pass, so the fact is
+    read once.
     """
-    checks = [
-        ("not_null_symbol_daily_prices_raw", q.check_not_null(raw, "symbol")),
-        ("unique_company_key_dim_company", q.check_unique(companies, "company_key")),
-        ("not_null_company_key_dim_company", q.check_not_null(companies, "company_key")),
-        ("unique_symbol_dim_company", q.check_unique(companies, "symbol")),
-        ("not_null_symbol_dim_company", q.check_not_null(companies, "symbol")),
-        ("unique_date_key_dim_date", q.check_unique(dates, "date_key")),
-        ("not_null_date_key_dim_date", q.check_not_null(dates, "date_key")),
-        ("unique_price_id_fact_daily_prices", q.check_unique(fact, "price_id")),
-        ("not_null_price_id_fact_daily_prices", q.check_not_null(fact, "price_id")),
-        ("not_null_close_price_fact_daily_prices", q.check_not_null(fact, "close_price")),
-        (
-            "relationships_company_key_fact_daily_prices",
-            q.check_relationships(fact, "company_key", companies, "company_key"),
+    check = q.CountedCheck
+    summaries = [
+        q.count_together(raw, [check("not_null_symbol_daily_prices_raw", "not_null", "symbol")]),
+        q.count_together(
+            companies,
+            [
+                check("unique_company_key_dim_company", "unique", "company_key"),
+                check("not_null_company_key_dim_company", "not_null", "company_key"),
+                check("unique_symbol_dim_company", "unique", "symbol"),
+                check("not_null_symbol_dim_company", "not_null", "symbol"),
+            ],
         ),
-        (
-            "relationships_date_key_fact_daily_prices",
-            q.check_relationships(fact, "date_key", dates, "date_key"),
+        q.count_together(
+            dates,
+            [check("unique_date_key_dim_date", "unique", "date_key"), check("not_null_date_key_dim_date", "not_null", "date_key")],
+        ),
+        q.count_together(
+            fact,
+            [
+                check("unique_price_id_fact_daily_prices", "unique", "price_id"),
+                check("not_null_price_id_fact_daily_prices", "not_null", "price_id"),
+                check("not_null_close_price_fact_daily_prices", "not_null", "close_price"),
+                check(
+                    "relationships_company_key_fact_daily_prices",
+                    "relationships",
+                    "company_key",
+                    "company_key IS NOT NULL",
+                    companies.select("company_key"),
+                ),
+                check("relationships_date_key_fact_daily_prices", "relationships", "date_key", "date_key IS NOT NULL", dates.select("date_key")),
+            ],
         ),
     ]
-    summaries = [q.check_summary(name, failing.select("*")) for name, failing in checks]
     return q.grade(summaries, {name: "warn" for name in WARN_ONLY})
 
 
+# Conditions on the failures of each check of the request log and the task runs: (warning, error).
+LOG_THRESHOLDS = {
+    "not_null_http_status_fetch_log": ("failures > 0", "failures > 100"),
+    "unique_request_id_fetch_log": ("failures > 0", "failures > 1000"),
+    "relationships_symbol_fetch_log": ("failures > 0", "failures > 100"),
+    "not_null_duration_task_runs": ("failures > 0", "failures > 0"),
+    "row_count_fetch_log": ("failures < 100", "failures < 1"),
+}
+
+
+def log_quality_report(fetch_log: DataFrame, task_runs: DataFrame, seed: DataFrame) -> DataFrame:
+    """Five checks of the request log and the scheduler's runs: check_name, failures and status.
+
+    Each looks at some rows only, such as the requests that were answered, and
+    has its own thresholds (``LOG_THRESHOLDS``). The failures of the row count
+    are the rows themselves: too few of them mean that the poller stands still.
+    """
+    check = q.CountedCheck
+    answered = "outcome = 'ok'"
+    summaries = [
+        q.count_together(
+            fetch_log,
+            [
+                check("not_null_http_status_fetch_log", "not_null", "http_status", "outcome <> 'timeout'"),
+                check("unique_request_id_fetch_log", "unique", "request_id"),
+                check("relationships_symbol_fetch_log", "relationships", "symbol", answered, seed.select("symbol")),
+                check("row_count_fetch_log", "row_count", where=answered),
+            ],
+        ),
+        q.count_together(task_runs, [check("not_null_duration_task_runs", "not_null", "duration", "state = 'success'")]),
+    ]
+    warn_if, error_if = ({name: both[i] for name, both in LOG_THRESHOLDS.items()} for i in (0, 1))
+    return q.grade(summaries, warn_if=warn_if, error_if=error_if).drop("severity")
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised when a graded report holds an 'error' status."""
 
@@ -276,3 +324,19 @@ SELECT check_name, failures,
        CASE WHEN failures = 0 THEN 'pass'
             WHEN check_name = 'relationships_date_key_fact_daily_prices' THEN 'warn' ELSE 'error' END AS status
 FROM counts""").replace("\n, counts AS", ",\ncounts AS")
+LOG_QUALITY_REPORT_SQL = """
+WITH counts AS (
+    SELECT 'not_null_http_status_fetch_log' AS check_name, 0 AS warn_above, 100 AS error_above,
+           (SELECT count(*) FROM fetch_log WHERE outcome <> 'timeout' AND http_status IS NULL) AS failures
+    UNION ALL SELECT 'unique_request_id_fetch_log', 0, 1000, (SELECT count(*) FROM (
+        SELECT request_id FROM fetch_log WHERE request_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'relationships_symbol_fetch_log', 0, 100, (SELECT count(*) FROM fetch_log f
+        WHERE f.outcome = 'ok' AND NOT EXISTS (SELECT 1 FROM seed_companies s WHERE s.symbol = f.symbol))
+    UNION ALL SELECT 'not_null_duration_task_runs', 0, 0, (SELECT count(*) FROM task_runs WHERE state = 'success' AND duration IS NULL)
+)
+SELECT check_name, failures,
+       CASE WHEN failures > error_above THEN 'error' WHEN failures > warn_above THEN 'warn' ELSE 'pass' END AS status
+FROM counts
+UNION ALL
+SELECT 'row_count_fetch_log', count(*), CASE WHEN count(*) < 1 THEN 'error' WHEN count(*) < 100 THEN 'warn' ELSE 'pass' END
+FROM fetch_log WHERE outcome = 'ok'"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.arith import haversine_distance as haversine
 from quotemart.functions.urls import url_host, url_parameter, url_path
 from quotemart.operators.reshape import pivot
+from quotemart.operators.tables import column_values
 
 # Request outcomes, in column order of the outcome pivot.
 OUTCOMES = (
@@ -27,6 +28,8 @@ OUTCOMES = (
     "http_error",
     "cancelled",
 )
+# HTTP statuses that the quote API is known to answer with.
+EXPECTED_STATUSES = (200, 429, 503, 504)
 # Outcomes that mean the API key hit its rate limit.
 RATE_LIMITED = ("note", "information")
 # Task states counted per task.
@@ -107,6 +110,17 @@ def requests_by_host(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def unexpected_http_statuses(fetch_log: DataFrame) -> DataFrame:
+    """Other statuses than the expected ones with their distinct requests, most frequent first.
+
+    A request without any status had no answer and doesn't count. If nothing
+    is unexpected, one row with status 0 and no requests says so.
+    """
+    other = F.col("http_status").isNotNull() & ~F.col("http_status").isin(*EXPECTED_STATUSES)
+    requests = fetch_log.select("request_id", "http_status").where(other).distinct()
+    return column_values(requests, "http_status", count_name="request_count", default=0)
+
+
 def api_key_usage(fetch_log: DataFrame) -> DataFrame:
     """Requests per API key and day, with those that hit the rate limit."""
     return (
@@ -190,6 +204,14 @@ def haversine_distance(points: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) of the monitoring jobs.
 _REQUESTS_CTE = "WITH requests AS (SELECT DISTINCT ON (request_id) * FROM fetch_log)"
+UNEXPECTED_HTTP_STATUSES_SQL = f"""
+WITH found AS (
+    SELECT http_status, count(DISTINCT request_id) AS request_count FROM fetch_log
+    WHERE http_status NOT IN {EXPECTED_STATUSES} GROUP BY http_status
+)
+SELECT * FROM found UNION ALL SELECT 0, 0 WHERE NOT EXISTS (SELECT 1 FROM found)
+ORDER BY request_count DESC, http_status"""
+
 _URL_HOST_SQL = (
     "split_part(split_part(replace(replace(replace(request_url, 'android-app://', ''), "
     "'http://', ''), 'https://', ''), '/', 1), '?', 1)"

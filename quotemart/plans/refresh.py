@@ -291,3 +291,13 @@ def quality_report_job(
     if fail_on_error:
         checks.raise_on_error(report)
     return report
+
+
+def log_quality_job(
+    spark: SparkSession, fetch_log: DataFrame, task_runs: DataFrame, seed: DataFrame, out_dir: str, fail_on_error: bool = True
+) -> DataFrame:
+    """Write and return the graded checks of the request log and the task runs; only then does an error fail the run."""
+    report = storage.overwrite_table(checks.log_quality_report(fetch_log, task_runs, seed), f"{out_dir}/log_quality_report")
+    if fail_on_error:
+        checks.raise_on_error(report)
+    return report

@@ -42,6 +42,53 @@ def sma_crossovers(moving_averages: DataFrame) -> DataFrame:
     )
 
 
+def signal_trades(crossovers: DataFrame) -> DataFrame:
+    """One trade for each 'BUY': bought at that day's close, sold at that of the symbol's next 'SELL'.
+
+    The exit is NULL while no 'SELL' has followed. Days are gone through
+    backwards, so that the next exit is carried along instead of being searched
+    for from every entry.
+    """
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    sold = F.when(F.col("crossover") == "SELL", F.struct("trade_date", "close_price"))
+    trades = crossovers.withColumn("exit", F.last(sold, ignorenulls=True).over(backwards)).where("crossover = 'BUY'")
+    gain = F.col("exit.close_price") - F.col("close_price")
+    return trades.select(
+        "symbol",
+        F.col("trade_date").alias("entry_date"),
+        F.col("close_price").alias("entry_price"),
+        F.col("exit.trade_date").alias("exit_date"),
+        F.col("exit.close_price").alias("exit_price"),
+        percent_half_up(gain, F.col("close_price"), 4).alias("return_pct"),
+    )
+
+
+def sector_weighted_portfolio(returns: DataFrame, companies: DataFrame) -> DataFrame:
+    """Value, return and drawdown per day of a portfolio that is spread equally over the sectors each day.
+
+    ``returns`` has one return in percent per symbol and day. A sector's return
+    is the mean over its stocks, the portfolio's that over the sectors; stocks
+    without a sector are not held. The value starts at 100 and compounds; a day
+    without returns leaves it as it is. Only the last step looks at all days
+    in one window, which holds a single row for each.
+    """
+    held = sector_of_symbol(returns, companies)
+    sectors = held.groupBy("trade_date", "sector").agg(F.avg(F.col("return_pct").cast("double")).alias("r"))
+    own = F.when(F.col("sector").isNotNull(), F.col("r"))
+    days = sectors.groupBy("trade_date").agg(F.count(own).alias("sector_count"), F.avg(own).alias("r"))
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.product(1 + F.coalesce("r", F.lit(0.0)) / 100).over(so_far)
+    valued = days.withColumn("portfolio_value", 100 * growth)
+    peak = F.greatest(F.max("portfolio_value").over(so_far), F.lit(100.0))
+    return valued.select(
+        "trade_date",
+        "sector_count",
+        F.round("r", 10).alias("portfolio_return_pct"),
+        "portfolio_value",
+        F.round(100 * (F.col("portfolio_value") / peak - 1), 10).alias("drawdown_pct"),
+    )
+
+
 def sector_of_symbol(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``sector`` from the company dimension by symbol (NULL when not listed)."""
     sectors = companies.select("symbol", "sector").where(F.col("symbol").isNotNull())
@@ -315,6 +362,51 @@ SELECT symbol, trade_date, close_price, moving_30d_avg,
 FROM (SELECT *, lag(signal_30d) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM ma)
 WHERE prev IS NOT NULL AND prev <> signal_30d""")
 
+_HALF_UP_RETURN = """CAST(CAST(sign(exit_price - entry_price) * sign(entry_price)
+            * ((abs(CAST((exit_price - entry_price) * 10000 AS HUGEINT)) * 2000000
+                + abs(CAST(nullif(entry_price, 0) * 10000 AS HUGEINT)))
+               // (2 * abs(CAST(nullif(entry_price, 0) * 10000 AS HUGEINT))))
+            AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(28,4))"""
+
+SIGNAL_TRADES_SQL = _ma_sql(f"""
+, signals AS (
+    SELECT symbol, trade_date, close_price, signal_30d
+    FROM (SELECT *, lag(signal_30d) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM ma)
+    WHERE prev IS NOT NULL AND prev <> signal_30d
+),
+trades AS (
+    SELECT b.symbol, b.trade_date AS entry_date, b.close_price AS entry_price,
+           min(s.trade_date) AS exit_date, arg_min(s.close_price, s.trade_date) AS exit_price
+    FROM signals b LEFT JOIN signals s
+      ON s.symbol IS NOT DISTINCT FROM b.symbol AND s.trade_date > b.trade_date AND s.signal_30d <> 'ABOVE'
+    WHERE b.signal_30d = 'ABOVE' GROUP BY ALL
+)
+SELECT *, {_HALF_UP_RETURN} AS return_pct FROM trades""").replace("\n\n, signals", ",\nsignals")
+
+SECTOR_WEIGHTED_PORTFOLIO_SQL = _star_sql("""
+, returns AS (
+    SELECT symbol, trade_date, close_price, lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM stg
+),
+rounded AS (
+    SELECT symbol, trade_date, CAST(sign(close_price - prev) * sign(prev)
+           * ((abs(CAST((close_price - prev) * 10000 AS HUGEINT)) * 2000000 + abs(CAST(nullif(prev, 0) * 10000 AS HUGEINT)))
+              // (2 * abs(CAST(nullif(prev, 0) * 10000 AS HUGEINT)))) AS DOUBLE) / 10000 AS r
+    FROM returns
+),
+sectors AS (
+    SELECT r.trade_date, c.sector, avg(r.r) AS r FROM rounded r LEFT JOIN dim_company c ON c.symbol = r.symbol GROUP BY ALL
+),
+days AS (
+    SELECT trade_date, count(r) FILTER (WHERE sector IS NOT NULL) AS sector_count, avg(r) FILTER (WHERE sector IS NOT NULL) AS r
+    FROM sectors GROUP BY trade_date
+),
+valued AS (
+    SELECT *, 100 * product(1 + coalesce(r, 0) / 100) OVER (ORDER BY trade_date) AS portfolio_value FROM days
+)
+SELECT trade_date, sector_count, round(r, 10) AS portfolio_return_pct, portfolio_value,
+       round(100 * (portfolio_value / greatest(100, max(portfolio_value) OVER (ORDER BY trade_date)) - 1), 10) AS drawdown_pct
+FROM valued""").replace("\n, returns AS", ",\nreturns AS")
+
 SECTOR_BREADTH_SQL = _ma_sql("""
 SELECT c.sector, m.trade_date, count(*) AS stock_count,
        count(*) FILTER (WHERE m.signal_30d = 'ABOVE') AS above_count,
