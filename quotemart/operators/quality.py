@@ -8,8 +8,8 @@ table can be unioned into a single report and run in one job.
 
 Grouped checks aggregate with partial (map-side) aggregation, so a group
 holding a large share of the rows does not gather its rows in one task.
-Ordered checks (sequential values, exclusive ranges) use a window per group,
-so one task sorts all rows of a group.
+Ordered checks (sequential values, exclusive ranges) cut the order into ranges
+and look across each cut, so they need no groups and no group is too large.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.operators.windows import with_neighbour
+
 
 def _cols(cols) -> list[str]:
     if cols is None:
@@ -198,16 +200,13 @@ def check_sequential_values(
     a repeated value fails. With ``datepart`` the step is a time interval
     (``timestamp_add``). Adds ``previous_<column>``.
     """
-    keys = _cols(group_by)
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(column)
     prev_name = f"previous_{column}"
-    prev = F.lag(column).over(w)
     stepped = (
         F.timestamp_add(datepart, F.lit(interval), F.col(prev_name))
         if datepart
         else F.col(prev_name) + F.lit(interval)
     )
-    return df.withColumn(prev_name, prev).where(
+    return with_neighbour(df, prev_name, [column], group_by).where(
         F.col(prev_name).isNotNull() & (F.col(column) != stepped)
     )
 
@@ -232,14 +231,10 @@ def check_exclusive_ranges(
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
-    keys = _cols(partition_by)
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
     next_name = f"next_{lower_bound_column}"
     bounded = df.where(lo.isNotNull() & hi.isNotNull())
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(
-        lower_bound_column, upper_bound_column
-    )
-    with_next = bounded.withColumn(next_name, F.lead(lower_bound_column).over(w))
+    with_next = with_neighbour(bounded, next_name, [lower_bound_column, upper_bound_column], partition_by, ahead=True)
     nxt = F.col(next_name)
     bad_range = (lo > hi) if zero_length_range_allowed else (lo >= hi)
     gap_ok = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]

@@ -4,17 +4,19 @@ A window such as "the current and 29 previous rows of the sector" puts a
 whole sector into one task, and one sector may hold a third of all rows. This
 module numbers the rows of each partition in order, cuts the sequence into
 chunks of bounded size and copies the few rows a frame needs across each
-chunk edge (the last ``lookback`` rows into the next chunk and the first
-``lookahead`` rows into the previous one). A window over
+chunk edge (the last ``lookback`` rows into the next chunk). A window over
 ``(partition, chunk)`` then gives the same values as the window over the
-whole partition, and every task holds at most ``chunk_rows + lookback +
-lookahead`` rows.
+whole partition, and every task holds at most ``chunk_rows + lookback`` rows.
 
 Numbering needs a coarse, monotone part of the order (``split_by``, for
 example the trade date): rows are counted per (partition, split value) in a
 small aggregate, a running sum over that aggregate gives each split value its
 offset, and a row's sequence number is its offset plus its rank inside its
 split value.
+
+``with_neighbour`` only needs the next or previous row, so it does without
+numbers: rows are dealt into ranges of their order, and one row of each range
+is copied to the range beside it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.sources.storage import new_run_dir, overwrite_table
 
 SEQ = "_seq"
 CHUNK = "_chunk"
@@ -39,7 +42,6 @@ def split_ordered_partitions(
     split_by: str,
     order_within: list[Column],
     lookback: int = 0,
-    lookahead: int = 0,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``_seq`` (1-based position in the partition), ``_chunk`` and ``_is_copy``.
@@ -48,8 +50,8 @@ def split_ordered_partitions(
     rows carry ``_is_copy`` = true and must be dropped after the window.
     NULL partition keys form their own partition.
     """
-    if chunk_rows <= lookback + lookahead:
-        raise ValueError("chunk_rows must exceed lookback + lookahead")
+    if chunk_rows <= lookback:
+        raise ValueError("chunk_rows must exceed lookback")
     parts = _names(partition_by)
     counts = df.groupBy(*parts, split_by).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy(split_by).rowsBetween(Window.unboundedPreceding, -1)
@@ -74,10 +76,6 @@ def split_ordered_partitions(
     targets = F.array(own)
     if lookback:
         targets = F.when(within >= chunk_rows - lookback, F.array_append(targets, own + 1)).otherwise(targets)
-    if lookahead:
-        targets = F.when(
-            (within < lookahead) & (own > 0), F.array_append(targets, own - 1)
-        ).otherwise(targets)
     return numbered.withColumn("_own_chunk", own).withColumn(CHUNK, F.explode(targets)).withColumn(
         IS_COPY, F.col(CHUNK) != F.col("_own_chunk")
     ).drop("_own_chunk")
@@ -91,3 +89,27 @@ def chunk_window(partition_by) -> Window:
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep each row once and remove the helper columns."""
     return df.where(~F.col(IS_COPY)).drop(SEQ, CHUNK, IS_COPY)
+
+
+def with_neighbour(df: DataFrame, name: str, order_by: list[str], keys=None, ahead: bool = False) -> DataFrame:
+    """Add ``name``: what the previous row, or the next if ``ahead``, holds in the first column of ``order_by``.
+
+    Equal to ``lag`` or ``lead`` over the rows with equal ``keys`` (all rows
+    without them), ordered by ``order_by``, but no task holds a whole group:
+    even rows that are equal in every column can fall into different ranges.
+    The ranges are written to the run folder, since another run could cut them
+    elsewhere. Of rows with equal order any may come first.
+    """
+    keys, part, tie, copied = _names(keys or []), "_range", "_tie", "_copied"
+    order = [*keys, *order_by, tie]
+    ranges = df.withColumn(tie, F.rand(1)).repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    ranges = overwrite_table(ranges, new_run_dir(df.sparkSession, "ranges")).withColumn(copied, F.lit(False))
+
+    # Only the rows at both sides of a cut can be neighbours across it: one row per range.
+    edge, beside = (F.min, F.lag) if ahead else (F.max, F.lead)
+    edges = ranges.groupBy(part).agg(edge(F.struct(*order)).alias("_edge"))
+    edges = edges.select(beside(part).over(Window.orderBy(part)).alias(part), "_edge.*").where(F.col(part).isNotNull())
+    rows = ranges.unionByName(edges.withColumn(copied, F.lit(True)), allowMissingColumns=True)
+    within = Window.partitionBy(part, *keys).orderBy(*order_by, tie)
+    value = (F.lead if ahead else F.lag)(order_by[0]).over(within)
+    return rows.withColumn(name, value).where(~F.col(copied)).select(*df.columns, name)

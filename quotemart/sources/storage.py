@@ -33,12 +33,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/quotemart/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured shared folder for ``checkpoint()``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table.
 
