@@ -2,10 +2,14 @@
 
 The join works with signatures of sets (PartEnum). Sets of similar size fall
 into one band. Within a band two similar sets differ in a limited number of
-shingles; if the shingles are dealt into more parts than that, one part is the
-same in both. Each set therefore names its first parts, each by a hash of what
-it holds, and similar sets share a name. A set whose parts are mostly empty
-also names its rarest-hash shingles, of which similar sets share one.
+shingles. If the shingles are dealt into more than half as many groups, some
+group holds at most one difference; and if each group has three parts, two of
+them are then the same in both sets. Each set therefore names its first groups,
+once for every two of their parts, by a hash of what these hold, and similar
+sets share a name. A set whose groups are mostly empty also names its
+rarest-hash shingles, of which similar sets share one. Sets that have no more
+in common than a passage rarely share a name, as nearly all names hold a
+shingle from elsewhere.
 
 Sharing a name only makes a candidate; the sets themselves decide. Groups that
 share a name are not paired up: all members are held against the first one,
@@ -14,8 +18,6 @@ and only members that are still in different components meet afterwards.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +31,8 @@ from quotemart.sources.storage import new_run_dir, overwrite_table
 # Sets are similar if 100 * common shingles >= 75 * all shingles.
 PERCENT = 75
 WORDS = 5
-_PARTS = 0.34  # parts of a band for each shingle of its largest sets
-_SKETCH_WORDS = 32
-_SHORT_WORDS = 8
-_FILTER_BITS = 1 << 23
+_GROUPS = 0.18  # groups of a band for each shingle of its largest sets
+_PARTS = 3
 
 
 def band_starts(most: int = 1 << 40) -> np.ndarray:
@@ -58,12 +58,26 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         largest = int(_STARTS[b + 1]) - 1
         partner = min(100 * n // PERCENT, largest)
         differences = (100 - PERCENT) * (n + partner) // (100 + PERCENT)
-        parts = np.uint64(int(largest * _PARTS) + 2)
+        parts = np.uint64(_PARTS * (int(largest * _GROUPS) + 2))
         part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums = np.add.reduceat(spread, first)[: differences + 1]
-        names.append(mix64(sums + part[first][: differences + 1] * np.uint64(2 * b + 1) + np.uint64(b)))
-        poor |= len(first) <= differences
+        held, group = np.add.reduceat(spread, first), part[first] // np.uint64(_PARTS)
+
+        start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        filled = np.diff(np.append(start, len(group)))
+        whole = np.add.reduceat(held, start)
+        # One difference can spoil a group with a single filled part; others take two.
+        spoilt = np.minimum(filled, 2)
+        before = np.cumsum(spoilt) - spoilt
+        named = before <= differences
+        poor |= int(before[-1] + spoilt[-1]) <= differences
+
+        without = np.repeat(whole, filled) - held  # what the group holds beside each of its parts
+        without, its_group = (x[np.repeat(named & (filled > 1), filled)] for x in (without, group))
+        unfilled = named & (filled < _PARTS)
+        content = np.concatenate([without, whole[unfilled]])
+        its_group = np.concatenate([its_group, group[start][unfilled]])
+        names.append(mix64(content + its_group * np.uint64(2 * b + 1) + np.uint64(b)))
     if poor:
         names.append(mix64(shingles[: n - -(-n * PERCENT // 100) + 1] + np.uint64(99)))
     return np.concatenate(names)
@@ -76,8 +90,13 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For 2,048 groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do."""
-    counts = np.bincount((shingles & np.uint64(64 * _SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * _SKETCH_WORDS)
+    """For groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do.
+
+    There are at least as many groups as shingles, in a power of two; the
+    sketch for half as many is the exclusive or of both halves.
+    """
+    groups = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -118,15 +137,17 @@ def _named(docs: DataFrame) -> DataFrame:
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (id), and a few others.
 
-    A bitmap of hashed ids, of one megabyte however many there are, goes to
-    the tasks that read the texts, so that most texts needn't be shuffled.
+    A bitmap of hashed ids goes to the tasks that read the texts, so that most
+    others needn't be shuffled. It has some 16 bits for each id and 64
+    megabytes at most; with more ids than fill it, more texts pass.
     """
+    n_bits = 1 << min(29, max(18, (16 * ids.count()).bit_length()))
 
     def place(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)) + 1
+        return F.pmod(F.xxhash64(column), F.lit(n_bits)) + 1
 
     parts = ids.select(place("id").alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part"))
-    bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
+    bits = np.zeros(n_bits // 8, dtype=np.uint8)
     for part, own in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p"))).collect():
         bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, dtype=np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -156,17 +177,18 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _shortened(sketch: Column) -> Column:
-    """The sketch for fewer groups: each new group holds several of the old ones."""
-    folded = (reduce(Column.bitwiseXOR, (F.get(sketch, F.lit(i)) for i in range(at, _SKETCH_WORDS, _SHORT_WORDS))) for at in range(_SHORT_WORDS))
-    return F.array(*folded)
-
-
-def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column, words: int = _SKETCH_WORDS) -> Column:
+def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Sizes and sketches that similar sets can have."""
-    apart = sum(F.bit_count(F.get(sketch_a, F.lit(i)).bitwiseXOR(F.get(sketch_b, F.lit(i)))) for i in range(words))
     sizes = (100 * n_a >= PERCENT * n_b) & (100 * n_b >= PERCENT * n_a)
-    return sizes & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b))
+
+    def folded(sketch: Column, other: Column) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        halves = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+
+    differing = F.zip_with(folded(sketch_a, sketch_b), folded(sketch_b, sketch_a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    return F.when(sizes, (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)).otherwise(False)
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -190,7 +212,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     texts = docs.where("doc_id IS NOT NULL")
     same = Window.partitionBy("name")
-    shared = _named(texts).withColumn("leader", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
+    shared = _named(_texts_of(first.select(F.col("first").alias("id")), texts)).withColumn("leader", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
     shared = overwrite_table(shared.where("leader < last").select("name", "doc_id", "leader"), f"{run}/shared")
 
     stands = first.select(F.col("first").alias("id"), "n", "sketch")
@@ -218,12 +240,12 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
     apart = apart.withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same)).where("low < high")
     apart = apart.join(stands.withColumnRenamed("id", "doc_id"), "doc_id")
-    apart = apart.select("name", "doc_id", "leader", "component", "n", _shortened(F.col("sketch")).alias("sketch"))
+    apart = apart.select("name", "doc_id", "leader", "component", "n", "sketch")
     apart = overwrite_table(apart, f"{run}/apart")
     a, b = apart.alias("a"), apart.alias("b")
     met = (F.col("a.name") == F.col("b.name")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     met &= F.col("b.doc_id") != F.col("b.leader")
-    met &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")), _SHORT_WORDS)
+    met &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")))
     rest = candidates(a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = overwrite_table(_verified(overwrite_table(rest, f"{run}/rest"), texts), f"{run}/more-links")
     if not more.isEmpty():
