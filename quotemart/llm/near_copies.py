@@ -12,8 +12,9 @@ in common than a passage rarely share a name, as nearly all names hold a
 shingle from elsewhere.
 
 Sharing a name only makes a candidate; the sets themselves decide. Groups that
-share a name are not paired up: all members are held against the first one,
-and only members that are still in different components meet afterwards.
+share a name are not paired up: all members meet the group's first one, and
+only those that are still apart then meet others with the same first one. As
+two texts share many names but few first ones, they meet a few times at most.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from quotemart.sources.storage import new_run_dir, overwrite_table
 # Sets are similar if 100 * common shingles >= 75 * all shingles.
 PERCENT = 75
 WORDS = 5
-_GROUPS = 0.18  # groups of a band for each shingle of its largest sets
+_GROUPS = 0.16  # groups of a band for each shingle of its largest sets
 _PARTS = 3
 
 
@@ -92,10 +93,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """For groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do.
 
-    There are at least as many groups as shingles, in a power of two; the
-    sketch for half as many is the exclusive or of both halves.
+    There are four to eight groups for each shingle, in a power of two, so
+    that few differences fall together; the sketch for half as many groups is
+    the exclusive or of both halves.
     """
-    groups = 1 << max(6, (len(shingles) - 1).bit_length())
+    groups = 1 << max(6, (4 * len(shingles) - 1).bit_length())
     counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
@@ -211,9 +213,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     copies = overwrite_table(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), f"{run}/copies")
 
     texts = docs.where("doc_id IS NOT NULL")
-    same = Window.partitionBy("name")
-    shared = _named(_texts_of(first.select(F.col("first").alias("id")), texts)).withColumn("leader", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
-    shared = overwrite_table(shared.where("leader < last").select("name", "doc_id", "leader"), f"{run}/shared")
+    named = _named(_texts_of(first.select(F.col("first").alias("id")), texts))
+    met = named.withColumn("leader", F.min("doc_id").over(Window.partitionBy("name"))).where("doc_id > leader")
+    met = overwrite_table(met.select("doc_id", "leader").distinct(), f"{run}/met")
 
     stands = first.select(F.col("first").alias("id"), "n", "sketch")
     represented = copies.select(F.col("a").alias("doc_id"), F.col("b").alias("id"))
@@ -229,28 +231,26 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         pairs = pairs.join(a, "a").join(b, "b")
         return pairs.where(_may_be_similar(*(F.col(c) for c in ("n_a", "n_b", "sketch_a", "sketch_b")))).select("a", "b")
 
-    led = candidates(shared.where("doc_id > leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
+    led = candidates(met.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     links = overwrite_table(_verified(overwrite_table(led, f"{run}/led"), texts), f"{run}/links")
     links = links.unionAll(copies)
     grouped = connected_components(links, f"{run}/first-round")
 
-    # Members of a name's group that are still apart are held against each other.
-    grouped = grouped.withColumnRenamed("id", "doc_id")
-    apart = shared.join(represented.select("doc_id"), "doc_id", "left_anti").join(grouped, "doc_id", "left")
-    apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
-    apart = apart.withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same)).where("low < high")
-    apart = apart.join(stands.withColumnRenamed("id", "doc_id"), "doc_id")
-    apart = apart.select("name", "doc_id", "leader", "component", "n", "sketch")
-    apart = overwrite_table(apart, f"{run}/apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    met = (F.col("a.name") == F.col("b.name")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-    met &= F.col("b.doc_id") != F.col("b.leader")
-    met &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")))
-    rest = candidates(a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    # Members that are still apart from their first one are held against all others.
+    placed = grouped.withColumnRenamed("id", "doc_id")
+    members = met.join(stands.withColumnRenamed("id", "doc_id"), "doc_id").join(placed, "doc_id", "left")
+    members = members.join(placed.toDF("leader", "home"), "leader", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id")).withColumn("home", F.coalesce("home", "leader"))
+    members = overwrite_table(members, f"{run}/members")
+    a, b = members.where("component <> home").alias("a"), members.alias("b")
+    pairs = (F.col("a.leader") == F.col("b.leader")) & (F.col("a.component") != F.col("b.component"))
+    pairs &= (F.col("b.component") == F.col("b.home")) | (F.col("a.doc_id") > F.col("b.doc_id"))
+    pairs &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")))
+    rest = candidates(a.join(b, pairs).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = overwrite_table(_verified(overwrite_table(rest, f"{run}/rest"), texts), f"{run}/more-links")
     if not more.isEmpty():
-        grouped = connected_components(links.unionAll(more), f"{run}/second-round").withColumnRenamed("id", "doc_id")
-    found = sets.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")
+        grouped = connected_components(links.unionAll(more), f"{run}/second-round")
+    found = sets.select("doc_id", "n_shingles").join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
