@@ -180,17 +180,21 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Sizes and sketches that similar sets can have."""
+    """Sizes and sketches that similar sets can have. The first quarter of two sketches already tells most unlike texts apart."""
     sizes = (100 * n_a >= PERCENT * n_b) & (100 * n_b >= PERCENT * n_a)
+    size = F.least(F.size(sketch_a), F.size(sketch_b))
 
-    def folded(sketch: Column, other: Column) -> Column:
-        half = (F.size(sketch) / 2).cast("int")
-        halves = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
-        return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+    def first(sketch: Column, words: Column) -> Column:
+        """The first words of a sketch, folded if it is the larger one."""
+        halves = F.zip_with(F.slice(sketch, F.lit(1), words), F.slice(sketch, size + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > size, halves).otherwise(F.slice(sketch, F.lit(1), words))
 
-    differing = F.zip_with(folded(sketch_a, sketch_b), folded(sketch_b, sketch_a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
-    return F.when(sizes, (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)).otherwise(False)
+    def few_differ(words: Column) -> Column:
+        differing = F.zip_with(first(sketch_a, words), first(sketch_b, words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+        return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
+
+    return F.when(~sizes, False).when(~few_differ(F.ceil(size / 4).cast("int")), False).otherwise(few_differ(size))
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
