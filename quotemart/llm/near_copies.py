@@ -19,6 +19,8 @@ two texts share many names but few first ones, they meet a few times at most.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +36,7 @@ PERCENT = 75
 WORDS = 5
 _GROUPS = 0.16  # groups of a band for each shingle of its largest sets
 _PARTS = 3
+_SHORT = 512
 
 
 def band_starts(most: int = 1 << 40) -> np.ndarray:
@@ -90,36 +93,42 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return common > 0 and 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, groups: int | None = None) -> np.ndarray:
     """For groups of shingles whether their number is odd. Two sketches differ in no more places than the sets do.
 
-    There are four to eight groups for each shingle, in a power of two, so
-    that few differences fall together; the sketch for half as many groups is
-    the exclusive or of both halves.
+    By default there are four to eight groups for each shingle, in a power of
+    two, so that few differences fall together; the sketch for half as many
+    groups is the exclusive or of both halves.
     """
-    groups = 1 << max(6, (4 * len(shingles) - 1).bit_length())
+    groups = groups or 1 << max(6, (4 * len(shingles) - 1).bit_length())
     counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """Size, key (equal for equal sets) and sketch of each document's set."""
+    """Size, key (equal for equal sets), sketch and short sketch of each document's set."""
 
     def summarise(batches):
         hasher = ShingleHasher(WORDS)
         for batch in slices(batches):
-            sizes, keys, sketches = [], [], []
+            sizes, keys, sketches, shorts = [], [], [], []
             for own in hasher(utf8(batch.column(1))):
                 sizes.append(len(own))
                 halves = mix64(own).sum(dtype=np.uint64), mix64(own + np.uint64(1)).sum(dtype=np.uint64)
                 keys.append(f"{halves[0]:x}-{halves[1]:x}" if len(own) else None)
                 sketches.append(parity_sketch(own))
+                shorts.append(parity_sketch(own, _SHORT))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.string()), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "key", "sketch"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.string()),
+                    *(pa.array(own, pa.list_(pa.int64())) for own in (sketches, shorts)),
+                ],
+                names=["doc_id", "n_shingles", "key", "sketch", "short"],
             )
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, key string, sketch array<long>")
+    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, key string, sketch array<long>, short array<long>")
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -179,22 +188,29 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Sizes and sketches that similar sets can have. The first quarter of two sketches already tells most unlike texts apart."""
+def _few_apart(n_a: Column, n_b: Column, apart: Column) -> Column:
+    """Whether similar sets of these sizes can have so many differences."""
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
+
+
+def _short_may_be_similar(n_a: Column, n_b: Column, short_a: Column, short_b: Column) -> Column:
+    """A quick test by size and short sketch, which most unlike texts fail unless they are long."""
     sizes = (100 * n_a >= PERCENT * n_b) & (100 * n_b >= PERCENT * n_a)
-    size = F.least(F.size(sketch_a), F.size(sketch_b))
+    words = (F.bit_count(F.get(short_a, F.lit(i)).bitwiseXOR(F.get(short_b, F.lit(i)))) for i in range(_SHORT // 64))
+    return sizes & _few_apart(n_a, n_b, reduce(Column.__add__, words))
 
-    def first(sketch: Column, words: Column) -> Column:
-        """The first words of a sketch, folded if it is the larger one."""
-        halves = F.zip_with(F.slice(sketch, F.lit(1), words), F.slice(sketch, size + 1, words), lambda x, y: x.bitwiseXOR(y))
-        return F.when(F.size(sketch) > size, halves).otherwise(F.slice(sketch, F.lit(1), words))
 
-    def few_differ(words: Column) -> Column:
-        differing = F.zip_with(first(sketch_a, words), first(sketch_b, words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
-        return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
+def _may_be_similar(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """Sizes and sketches that similar sets can have."""
+    sizes = (100 * n_a >= PERCENT * n_b) & (100 * n_b >= PERCENT * n_a)
+
+    def folded(sketch: Column, other: Column) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        halves = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
 
-    return F.when(~sizes, False).when(~few_differ(F.ceil(size / 4).cast("int")), False).otherwise(few_differ(size))
+    differing = F.zip_with(folded(sketch_a, sketch_b), folded(sketch_b, sketch_a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.when(sizes, _few_apart(n_a, n_b, F.aggregate(differing, F.lit(0), lambda total, x: total + x))).otherwise(False)
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -211,7 +227,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     known = sets.where("doc_id IS NOT NULL AND key IS NOT NULL")
 
     # Equal sets are linked to their first document, which then stands for all.
-    first = known.groupBy("key").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    first = known.groupBy("key").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short"))
     first = overwrite_table(first, f"{run}/first")
     copies = known.select("key", "doc_id").join(first.select("key", "first"), "key").where("doc_id > first")
     copies = overwrite_table(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), f"{run}/copies")
@@ -221,7 +237,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     met = named.withColumn("leader", F.min("doc_id").over(Window.partitionBy("name"))).where("doc_id > leader")
     met = overwrite_table(met.select("doc_id", "leader").distinct(), f"{run}/met")
 
-    stands = first.select(F.col("first").alias("id"), "n", "sketch")
+    stands = first.select(F.col("first").alias("id"), "n", "sketch", "short")
     represented = copies.select(F.col("a").alias("doc_id"), F.col("b").alias("id"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -249,6 +265,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     a, b = members.where("component <> home").alias("a"), members.alias("b")
     pairs = (F.col("a.leader") == F.col("b.leader")) & (F.col("a.component") != F.col("b.component"))
     pairs &= (F.col("b.component") == F.col("b.home")) | (F.col("a.doc_id") > F.col("b.doc_id"))
+    pairs &= _short_may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.short", "b.short")))
     pairs &= _may_be_similar(*(F.col(c) for c in ("a.n", "b.n", "a.sketch", "b.sketch")))
     rest = candidates(a.join(b, pairs).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = overwrite_table(_verified(overwrite_table(rest, f"{run}/rest"), texts), f"{run}/more-links")
