@@ -41,8 +41,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEY_RUN = re.compile(r"[A-Za-z0-9+/]{40,}")
 _DIGIT = re.compile(r"[0-9]")
-_ACCOUNT = re.compile(r"""(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,64})""", _NO_CASE)
-_ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]{1,20}|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:/@-]{4,200}")
+_ACCOUNT = re.compile(r"""(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", _NO_CASE)
+_ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:/@-]{4,}")
 
 
 def strong_spans(text: str) -> list[tuple[int, int, str]]:
