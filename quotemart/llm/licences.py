@@ -119,7 +119,7 @@ def scan_text(text: bytes, automaton) -> tuple:
     """The result row of one text, without its id."""
     words = text.translate(_FOLD).split()
     line = f" {b' '.join(words).decode('latin-1')} "  # one character a byte: only ASCII phrases are looked for
-    base, labels, places, scores = set(), set(), [], []
+    base, notices, tagged, places, scores = set(), set(), set(), [], []
     last_end = n_blanks = 0
     for end, phrase in automaton.iter(line):
         if phrase in COUNTED:
@@ -128,22 +128,22 @@ def scan_text(text: bytes, automaton) -> tuple:
             places.append(n_blanks - len(phrase.split()))
             base.add(COUNTED[phrase])
         elif phrase in NOTICES:
-            labels.add(NOTICES[phrase])
+            notices.add(NOTICES[phrase])
         elif not scores:
             whole = text.decode("utf-8", "replace")
             for tag in _TAGGED.finditer(whole):
                 score, names = evaluate(whole, tag.end())
                 scores.append(score)
-                labels.update(names)
+                tagged.update(names)
             scores = scores or [UNKNOWN]
-    scores += [freedom(x) for x in base | (labels if not scores else set())]
+    scores += [freedom(x) for x in base | notices]
     return (
         len(words),
         len(places),
         min(places, default=None),
         max(places, default=None),
         ",".join(sorted(base)),
-        ",".join(sorted(base | labels)),
+        ",".join(sorted(base | notices | tagged)),
         min(scores, default=UNKNOWN),
     )
 
