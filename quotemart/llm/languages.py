@@ -109,7 +109,8 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = 1000, profile: int
     labelled = labelled.where(F.col("lang").isNotNull() & ~is_held_out(F.col("doc_id")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts_per_language)
-    texts = id_and_text(docs).join(chosen.select("doc_id", "lang").distinct(), "doc_id").select("lang", "text")
+    chosen = F.broadcast(chosen.select("doc_id", "lang").distinct())  # a thousand ids for each language
+    texts = id_and_text(docs).join(chosen, "doc_id").select("lang", "text")
 
     def count(batches):
         counter = NgramCounter()
