@@ -64,10 +64,10 @@ def mixing_exponent(shares: Column, target_entropy: float, most_repeats: float)
     return F.greatest(by_entropy, by_repeats)
 
 
-def _place(block: Column, copy: Column, seed: int) -> Column:
+def _place(source: Column, block: Column, copy: Column, seed: int) -> Column:
     """A block's place in the order of a pass: another permutation of all blocks for each source's pass."""
-    factor = F.pmod(F.xxhash64(F.lit(seed), copy), F.lit(BLOCKS // 2)) * 2 + 1
-    shift = F.pmod(F.xxhash64(copy, F.lit(seed)), F.lit(BLOCKS))
+    factor = F.pmod(F.xxhash64(F.lit(seed), copy, source), F.lit(BLOCKS // 2)) * 2 + 1
+    shift = F.pmod(F.xxhash64(copy, F.lit(seed), source), F.lit(BLOCKS))
     return F.pmod(block * factor + shift, F.lit(BLOCKS))
 
 
@@ -107,16 +107,21 @@ def mix_sources(docs: DataFrame, target_entropy: float = 0.97, most_repeats: flo
     sources = sources.withColumn("mix_weight", F.when(F.col("source_n") > 0, power / exponent.weights).otherwise(0.0))
     whole = F.floor("times")
     own = blocks.alias("b").join(sources.alias("s"), F.col("b.mix_source").eqNullSafe(F.col("s.mix_source")))
-    own = own.select("b.*", "source_n", "times", "mix_weight", _place(F.col("mix_block"), whole, seed).alias("place"))
+    own = own.select("b.*", "source_n", "times", "mix_weight", _place(F.col("b.mix_source"), F.col("mix_block"), whole, seed).alias("place"))
     read = Window.partitionBy("mix_source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     budget = (F.col("times") - whole) * F.col("source_n")
     more = F.coalesce(F.sum("n").over(read), F.lit(0)) < budget
     own = own.withColumn("mix_copies", (whole + more.cast("int")).cast("int"))
-    slot = F.transform(
+    step = 1 / F.greatest("times", "mix_copies")
+    slots = F.transform(
         F.sequence(F.lit(0), F.col("mix_copies") - 1),
-        lambda copy: (copy + _place(F.col("mix_block"), copy.cast("long"), seed) / BLOCKS) / F.greatest("times", "mix_copies"),
+        lambda copy: (copy + _place(F.col("mix_source"), F.col("mix_block"), copy.cast("long"), seed) / BLOCKS) * step,
     )
-    plan = own.select("mix_source", "mix_block", "mix_copies", slot.alias("mix_slots"), "mix_weight")
-    plan = overwrite_table(plan, f"{run}/plan")
-    match = source.eqNullSafe(F.col("mix_source")) & (block == F.col("mix_block"))
-    return docs.join(plan, match).select(*(docs[c] for c in docs.columns), *added)
+    plan = own.select("mix_source", "mix_block", "mix_copies", slots.alias("mix_slots"), (step / BLOCKS).alias("width"), "mix_weight")
+    plan = overwrite_table(plan, f"{run}/plan").alias("plan")
+
+    # A block's documents are spread over the block's own stretch of the run.
+    within = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20) * F.col("plan.width")
+    spread = F.transform("plan.mix_slots", lambda slot: slot + within).alias("mix_slots")
+    match = source.eqNullSafe(F.col("plan.mix_source")) & (block == F.col("plan.mix_block"))
+    return docs.join(plan, match).select(*(docs[c] for c in docs.columns), "plan.mix_copies", spread, "plan.mix_weight")
