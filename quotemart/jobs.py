@@ -10,9 +10,10 @@ they wrote, read back from the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemart.operators.reshape import nullcheck_table
-from quotemart.plans import analytics, archive, checks, landing, monitoring, refresh, reports, staging, star
+from quotemart.plans import analytics, archive, checks, landing, monitoring, pulls, refresh, reports, risk, staging, star
 from quotemart.sources import storage
 from quotemart.sources.tables import FETCH_LOG, RESPONSES, Tables, table_path
 from quotemart.streaming import jobs as streams
@@ -148,6 +149,30 @@ def landing_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.read_landing_archives(spark)
 
 
+def batch_price_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the waiting responses that agree with the stored bars, write the held ones to a table, return the verdicts."""
+    t = Tables(spark, base_dir)
+    out = storage.new_run_dir(spark, "batch_price_gate")
+    verdicts = storage.overwrite_table(pulls.batch_price_gate(t.responses, _stg(t)), f"{out}/verdicts")
+    held = verdicts.where(F.col("status") == pulls.HELD).select("file_path")
+    storage.overwrite_table(t.responses.join(held, "file_path", "left_semi"), f"{out}/held")
+    rest = t.responses.join(held, "file_path", "left_anti")
+    landing.land_payloads(rest, f"{out}/daily_prices_raw", f"{out}/rejects", "batch", fail_on_reject=False)
+    return verdicts
+
+
+def landing_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one merged response per symbol to a table of its own; the landing table stays as it is."""
+    out = storage.new_run_dir(spark, "landing_snapshot")
+    return storage.overwrite_table(pulls.landing_snapshot(Tables(spark, base_dir).raw), f"{out}/landing_snapshot")
+
+
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    days = storage.overwrite_table(pulls.response_days(t.raw), f"{storage.new_run_dir(spark, 'backfill_plan')}/response_days")
+    return pulls.backfill_plan(days, t.seed)
+
+
 # Streaming.
 
 
@@ -226,6 +251,30 @@ def sector_weighted_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sector_weighted_portfolio(reports.close_to_close_returns(_stg(t)), star.dim_company(t.seed))
 
 
+def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.drawdown_episodes(_stg(Tables(spark, base_dir)))
+
+
+def correlated_peers(spark: SparkSession, base_dir: str) -> DataFrame:
+    stg = _written_stg(spark, base_dir, "correlated_peers")  # its symbols are counted first
+    return risk.correlated_peers(reports.close_to_close_returns(stg))
+
+
+def minimum_variance_sectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return risk.minimum_variance_sectors(reports.close_to_close_returns(_stg(t)), star.dim_company(t.seed))
+
+
+def stock_screener(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact, the analytics tables and the screener over them."""
+    t = Tables(spark, base_dir)
+    out, companies = storage.new_run_dir(spark, "stock_screener"), star.dim_company(t.seed)
+    fact = storage.overwrite_table(_fact(t), f"{out}/fact")
+    tables = refresh.build_analytics(fact, companies, out)
+    table = reports.stock_screener(companies, *tables.values(), analytics.volume_spikes(fact))
+    return storage.overwrite_table(table, f"{out}/stock_screener")
+
+
 def sector_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.sector_breadth(_moving_averages(t), star.dim_company(t.seed))
@@ -343,6 +392,11 @@ def log_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.log_quality_job(spark, t.fetch_log, t.task_runs, t.seed, out, fail_on_error=False)
 
 
+def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return monitoring.run_report(t.task_runs, t.fetch_log)
+
+
 def api_key_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.api_key_usage(Tables(spark, base_dir).fetch_log)
 

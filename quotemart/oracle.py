@@ -8,9 +8,9 @@ results with the Spark jobs.
 
 from __future__ import annotations
 
-from quotemart.plans import analytics, archive, checks, landing, monitoring, reports, staging, star
+from quotemart.plans import analytics, archive, checks, landing, monitoring, pulls, reports, risk, staging, star
 
-_MODULES = (staging, star, analytics, landing, archive, monitoring, checks, reports)
+_MODULES = (staging, star, analytics, landing, archive, monitoring, checks, reports, risk, pulls)
 
 
 def load_oracle_sql() -> dict[str, str]:

@@ -178,6 +178,38 @@ def task_reliability(task_runs: DataFrame) -> DataFrame:
     )
 
 
+def run_report(task_runs: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """What each scheduler run achieved, from its task attempts and its API requests.
+
+    One row for each run_id of either table. A run has failed if one of its
+    DAGs did, or if a symbol that it requested never came. Repeated log rows
+    count once. Attempts are summed up per DAG and requests per symbol first,
+    so that no run, however large, is gathered in one task.
+    """
+    state = F.col("state")
+    dags = task_runs.dropDuplicates(["task_run_id"]).groupBy("run_id", "dag_id").agg(
+        F.min("start_date").alias("started_at"),
+        F.max("end_date").alias("ended_at"),
+        F.count_if(state.isin("failed", "upstream_failed")).alias("failures"),
+        F.count_if(state == "up_for_retry").alias("retries"),
+        F.count_if(state == "running").alias("running"),
+    )
+    dags = dags.withColumns({"dags": F.col("dag_id").isNotNull().cast("long"), "failed_dags": (F.col("dag_id").isNotNull() & (F.col("failures") > 0)).cast("long")})
+    symbols = distinct_requests(fetch_log).groupBy("run_id", "symbol").agg(F.count_if(F.col("outcome") == "ok").alias("answers"))
+    symbols = symbols.withColumns({"symbols": F.col("symbol").isNotNull().cast("long"), "missed_symbols": (F.col("symbol").isNotNull() & (F.col("answers") == 0)).cast("long")})
+    counts = ("dags", "failed_dags", "retries", "symbols", "missed_symbols")
+    runs = dags.drop("dag_id", "failures").unionByName(symbols.drop("symbol", "answers"), allowMissingColumns=True)
+    runs = runs.groupBy("run_id").agg(
+        F.min("started_at").cast("timestamp_ntz").alias("started_at"),
+        F.max("ended_at").cast("timestamp_ntz").alias("ended_at"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.sum("running").alias("running"),
+    )
+    failed = (F.col("failed_dags") > 0) | (F.col("missed_symbols") > 0)
+    status = F.when(failed, "failed").when(F.col("running") > 0, "running").otherwise("success")
+    return runs.select("run_id", "started_at", "ended_at", *counts, status.alias("status"))
+
+
 def stand_in_points(fetch_log: DataFrame) -> DataFrame:
     """A pair of coordinates per distinct request id r, derived from r alone:
     lat1 = (r mod 181) - 90, lon1 = (r mod 361) - 180, and (0, 0)."""
@@ -294,3 +326,25 @@ SELECT date_trunc('hour', requested_at) AS window_start,
        date_trunc('hour', requested_at) + INTERVAL 1 HOUR AS window_end,
        count(*) AS requests, count(*) FILTER (WHERE outcome <> 'ok') AS failures
 FROM requests GROUP BY 1, 2"""
+
+RUN_REPORT_SQL = f"""{_REQUESTS_CTE},
+attempts AS (SELECT DISTINCT ON (task_run_id) * FROM task_runs),
+tasks AS (
+    SELECT run_id, min(start_date) AS started_at, max(end_date) AS ended_at, count(DISTINCT dag_id) AS dags,
+           count(DISTINCT dag_id) FILTER (WHERE state IN ('failed', 'upstream_failed')) AS failed_dags,
+           count(*) FILTER (WHERE state = 'up_for_retry') AS retries,
+           count(*) FILTER (WHERE state = 'running') AS running
+    FROM attempts GROUP BY run_id
+),
+pulls AS (
+    SELECT run_id, count(DISTINCT symbol) AS symbols,
+           count(DISTINCT symbol) - count(DISTINCT symbol) FILTER (WHERE outcome = 'ok') AS missed_symbols
+    FROM requests GROUP BY run_id
+),
+runs AS (SELECT run_id FROM tasks UNION SELECT run_id FROM pulls)
+SELECT r.run_id, t.started_at, t.ended_at, coalesce(t.dags, 0) AS dags, coalesce(t.failed_dags, 0) AS failed_dags,
+       coalesce(t.retries, 0) AS retries, coalesce(p.symbols, 0) AS symbols, coalesce(p.missed_symbols, 0) AS missed_symbols,
+       CASE WHEN t.failed_dags > 0 OR p.missed_symbols > 0 THEN 'failed' WHEN t.running > 0 THEN 'running' ELSE 'success' END AS status
+FROM runs r
+LEFT JOIN tasks t ON t.run_id IS NOT DISTINCT FROM r.run_id
+LEFT JOIN pulls p ON p.run_id IS NOT DISTINCT FROM r.run_id"""

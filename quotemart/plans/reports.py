@@ -208,6 +208,51 @@ def sector_rotation_weekly(sector_days: DataFrame) -> DataFrame:
     return weeks.withColumn("rank_change", change)
 
 
+def stock_screener(
+    companies: DataFrame, moving_averages: DataFrame, volatility: DataFrame, sector_days: DataFrame, spikes: DataFrame
+) -> DataFrame:
+    """Every stock as of its own latest day: price, signal, volatility, volume spike, last crossover and its sector's standing.
+
+    Takes the company dimension, the three analytics tables and the volume
+    spikes. Each is cut down to one row per symbol by an aggregate before the
+    joins; a NULL symbol is a stock of its own and a NULL sector matches the
+    NULL sector.
+    """
+
+    def latest(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.groupBy(F.col("symbol").alias(f"{name}_symbol")).agg(F.max(F.struct("trade_date", *columns)).alias(name))
+
+    stocks = latest(moving_averages, "now", "close_price", "signal_30d", "volume_ratio").withColumnRenamed("now_symbol", "symbol")
+    others = {
+        "risk": latest(volatility, "risk", "volatility_30d_annualized", "is_high_volatility"),
+        "spike": latest(spikes, "spike"),
+        "cross": latest(sma_crossovers(moving_averages), "cross", "crossover"),
+    }
+    for name, table in others.items():
+        stocks = stocks.join(table, F.col("symbol").eqNullSafe(F.col(f"{name}_symbol")), "left")
+    names = companies.select("symbol", "company_name", "sector").where(F.col("symbol").isNotNull())
+    standing = sector_days.select(
+        F.col("sector").alias("of_sector"), F.col("trade_date").alias("on_date"), "ytd_cumulative_return", "daily_sector_rank"
+    )
+    same_day = F.col("sector").eqNullSafe(F.col("of_sector")) & (F.col("now.trade_date") == F.col("on_date"))
+    return stocks.join(names, "symbol", "left").join(standing, same_day, "left").select(
+        "symbol",
+        "company_name",
+        "sector",
+        "now.trade_date",
+        "now.close_price",
+        "now.signal_30d",
+        F.col("cross.crossover").alias("last_crossover"),
+        F.col("cross.trade_date").alias("last_crossover_date"),
+        "risk.volatility_30d_annualized",
+        "risk.is_high_volatility",
+        "now.volume_ratio",
+        F.coalesce(F.col("spike.trade_date") == F.col("now.trade_date"), F.lit(False)).alias("is_volume_spike"),
+        F.col("ytd_cumulative_return").alias("sector_ytd_return"),
+        F.col("daily_sector_rank").alias("sector_rank"),
+    )
+
+
 def monthly_ohlcv(stg: DataFrame) -> DataFrame:
     """Daily bars resampled to calendar months per symbol."""
     month = F.trunc("trade_date", "month").alias("month_start")
@@ -518,3 +563,34 @@ FROM (SELECT symbol, trade_date, open_price,
              lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close
       FROM fact)
 WHERE prev_close IS NOT NULL""")
+
+
+def _screener_sql() -> str:
+    from quotemart.plans import analytics, star
+
+    tables = {
+        "ma": analytics.ANALYTICS_MOVING_AVERAGES_SQL,
+        "vol": analytics.ANALYTICS_VOLATILITY_SQL,
+        "sectors": analytics.ANALYTICS_SECTOR_PERFORMANCE_SQL,
+        "spikes": analytics.VOLUME_SPIKES_SQL,
+        "crossings": SMA_CROSSOVERS_SQL,
+        "companies": star.DIM_COMPANY_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in tables.items())
+    return f"""WITH {ctes},
+latest AS (SELECT symbol, max(trade_date) AS trade_date FROM ma GROUP BY symbol),
+crossed AS (SELECT symbol, max(trade_date) AS day, arg_max(crossover, trade_date) AS crossover FROM crossings GROUP BY symbol)
+SELECT m.symbol, c.company_name, c.sector, m.trade_date, m.close_price, m.signal_30d,
+       x.crossover AS last_crossover, x.day AS last_crossover_date, v.volatility_30d_annualized, v.is_high_volatility,
+       m.volume_ratio, p.trade_date IS NOT NULL AS is_volume_spike,
+       s.ytd_cumulative_return AS sector_ytd_return, s.daily_sector_rank AS sector_rank
+FROM latest l
+JOIN ma m ON m.symbol IS NOT DISTINCT FROM l.symbol AND m.trade_date = l.trade_date
+JOIN vol v ON v.symbol IS NOT DISTINCT FROM l.symbol AND v.trade_date = l.trade_date
+LEFT JOIN spikes p ON p.symbol IS NOT DISTINCT FROM l.symbol AND p.trade_date = l.trade_date
+LEFT JOIN crossed x ON x.symbol IS NOT DISTINCT FROM l.symbol
+LEFT JOIN companies c ON c.symbol = l.symbol
+LEFT JOIN sectors s ON s.sector IS NOT DISTINCT FROM c.sector AND s.trade_date = l.trade_date"""
+
+
+STOCK_SCREENER_SQL = _screener_sql()
