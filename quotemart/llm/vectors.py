@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
-LANES = 64
+# Blocks are dealt to lanes, each with a copy of the queries: this many at least, and more for more blocks than that fill.
+LEAST_LANES = 64
+BLOCKS_A_LANE = 16
 CELLS = 32
+_LOWEST = np.iinfo(np.int64).min
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -79,18 +82,45 @@ class CellFile:
             scores = scores[order[np.unique(self._ids[places[order]], return_index=True)[1]]]
         return np.partition(scores, -k)[-k] if len(scores) >= k else None
 
-    def best(self, query: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of all rows that may be among those of the ``k`` best ids allowed."""
-        order = np.argsort(-np.where(allowed, bounds, -np.inf), kind="stable")[: int(allowed.sum())]
-        places, scores, at, step, least = order[:0], np.empty(0, np.int64), 0, 8 * k, None
-        while at < len(order) and (least is None or bounds[order[at]] >= least):
+    def best(self, query: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, k: int, least: int = _LOWEST) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of all rows that may be among those of the ``k`` best ids allowed and reach ``least``."""
+        hopeful = np.flatnonzero(allowed & (bounds >= least))
+        order = hopeful[np.argsort(-bounds[hopeful], kind="stable")]
+        places, scores, at, step = order[:0], np.empty(0, np.int64), 0, 8 * k
+        while at < len(order) and bounds[order[at]] >= least:
             part = order[at : at + step]
             places, scores = np.append(places, part), np.append(scores, self.numbers[part] @ query)
-            at, step, least = at + step, 2 * step, self._least_of_best(places, scores, k)
-        if least is not None:
-            near = scores >= least
-            places, scores = places[near], scores[near]
-        return places, scores
+            at, step, own = at + step, 2 * step, self._least_of_best(places, scores, k)
+            least = least if own is None else max(least, own)
+        near = scores >= least
+        return places[near], scores[near]
+
+
+class BestSoFar:
+    """The ``k`` best ids of each query of a block, over all blocks of vectors seen."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self._query_ids, self._queries, self._k = query_ids, queries, k
+        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(query_ids)
+
+    def see(self, file: CellFile, ids: np.ndarray) -> None:
+        for at in range(0, len(self._queries), 256):
+            for i, bounds in enumerate(file.highest_scores(self._queries[at : at + 256]), at):
+                known, scores = self._found[i]
+                least = scores[-1] if len(scores) == self._k else _LOWEST
+                places, more = file.best(self._queries[i], bounds, ids != self._query_ids[i], self._k, least)
+                if len(places):
+                    self._found[i] = self._merged(np.append(known, ids[places]), np.append(scores, more))
+
+    def _merged(self, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((ids, -scores))
+        first = np.sort(np.unique(ids[order], return_index=True)[1])[: self._k]
+        return ids[order[first]], scores[order[first]]
+
+    def rows(self) -> pa.RecordBatch:
+        ids, scores = (np.concatenate(x) for x in zip(*self._found, strict=True))
+        query_ids = np.repeat(self._query_ids, [len(f[0]) for f in self._found])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (query_ids, ids, scores)], names=["query_id", "vec_id", "score"])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -105,36 +135,30 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     numbers = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), whole_numbers(F.col("embedding")).alias("numbers"), is_query.alias("asks")
     ).where(F.col("numbers").isNotNull() & F.col("vec_id").isNotNull())
-    stored = _blocks(numbers.select("vec_id", "numbers")).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(LANES)))
+    lanes = max(LEAST_LANES, vectors.count() // (BLOCK * BLOCKS_A_LANE))
+    stored = _blocks(numbers.select("vec_id", "numbers")).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
     asked = _blocks(numbers.where("asks").select("vec_id", "numbers")).select(
         "size",
         F.col("ids").alias("query_ids"),
         F.col("numbers").alias("queries"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))).alias("lane"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"),
     )
 
     def search(batches):
+        asked_now, best = None, None
         for batch in batches:
-            for size, ids, own, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                file = CellFile(ids, np.frombuffer(own, np.int64).reshape(-1, size))
-                queries = np.frombuffer(queries, np.int64).reshape(-1, size)
-                for at in range(0, len(queries), 256):
-                    bounds = file.highest_scores(queries[at : at + 256])
-                    found = [
-                        (query_id, *file.best(q, b, ids != query_id, k))
-                        for query_id, q, b in zip(query_ids[at : at + 256], queries[at : at + 256], bounds, strict=True)
-                    ]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]), pa.int64()),
-                            pa.array(ids[np.concatenate([f[1] for f in found])], pa.int64()),
-                            pa.array(np.concatenate([f[2] for f in found]), pa.int64()),
-                        ],
-                        names=["query_id", "vec_id", "score"],
-                    )
-
-    pairs = stored.join(asked, ["size", "lane"]).select("size", "ids", "numbers", "query_ids", "queries")
+            for size, ids, own, *block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if block != asked_now:  # the join goes through a lane's vectors for one block of queries after another
+                    if best:
+                        yield best.rows()
+                    query_ids, queries = (np.frombuffer(b, np.int64) for b in block)
+                    asked_now, best = block, BestSoFar(query_ids, queries.reshape(-1, size), k)
+                ids = np.frombuffer(ids, np.int64)
+                best.see(CellFile(ids, np.frombuffer(own, np.int64).reshape(-1, size)), ids)
+        if best:
+            yield best.rows()
+
+    pairs = asked.join(stored, ["size", "lane"]).select("size", "ids", "numbers", "query_ids", "queries")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
