@@ -21,6 +21,8 @@ from quotemart.llm.text import utf8
 _SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_distinct long"
 
 
+# Longer pre-tokens, in bytes, hardly come again: in scripts without blanks they are whole sentences.
+_LONGEST_KNOWN = 64
 # ASCII marks that may follow a word; a tokenizer that drops white space splits them off.
 _MARKS = b".,;:!?)]}\"|$%&*#"
 
@@ -29,7 +31,7 @@ class PieceCounts:
     """Number of pieces of each pre-token, worked out when first asked for.
 
     At most about ``most`` pre-tokens are remembered; when there are more, the
-    count starts afresh.
+    count starts afresh. Long ones are forgotten at the next call.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 1_000_000):
@@ -39,7 +41,7 @@ class PieceCounts:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._most, self._known = most, {}
+        self._most, self._known, self._long = most, {}, []
 
     def count(self, words: list[bytes]) -> list[int]:
         texts = [w.decode("utf-8", "replace") for w in words]
@@ -47,6 +49,8 @@ class PieceCounts:
 
     def learn(self, frequencies: list[Counter]) -> dict[bytes, int]:
         """Pieces of all pre-tokens in ``frequencies``, among others."""
+        for word in self._long:
+            del self._known[word]
         if len(self._known) > self._most:
             self._known = {}
         known = self._known
@@ -63,6 +67,7 @@ class PieceCounts:
             part = rest[i : i + 10_000]
             known.update(zip(part, self.count(part), strict=True))
         known.update((word, known[bare] + known[marks]) for word, bare, marks in marked)
+        self._long = [word for word in {*rest, *(m[0] for m in marked)} if len(word) > _LONGEST_KNOWN]
         return known
 
 
