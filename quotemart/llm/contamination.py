@@ -107,13 +107,14 @@ class ItemFinder:
         return found
 
 
-def _item_parts(benchmark: DataFrame) -> list[list[tuple[int, bytes]]]:
-    """The items with a text, in parts of about ITEMS_A_PASS."""
+def _item_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    """The items with a text, in parts of about ITEMS_A_PASS, of which the driver holds one at a time."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where(F.length("text") > 0)
     n = max(1, -(-items.count() // ITEMS_A_PASS))
-    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).collect() for i in range(n))
-    return [[(r.item_id, r.text.encode()) for r in part] for part in parts]
+    for i in range(n):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i)
+        yield [(r.item_id, r.text.encode()) for r in part.toLocalIterator()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
@@ -129,7 +130,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float
 
 
 def is_contaminated(text: Column, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> Column:
-    """Whether any benchmark item occurs in each row's text; false for null."""
+    """Whether any benchmark item occurs in each row's text; false for null.
+
+    Each text is gone through once for every ITEMS_A_PASS items.
+    """
     return reduce(Column.__or__, (_holds_any(text, benchmark, part, error_rate) for part in _item_parts(benchmark)))
 
 
