@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before it kept, and the folder of
-tables for what else it needs. Every result is written and read again, so a
-stage that stops can be repeated without those before it.
+tables for what else it needs. Every result is written and read again, and its
+end is noted in the run's folder, so a stopped run can go on where it ended.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.llm import contamination, credentials, mixing, near_copies, quality
-from quotemart.sources.storage import new_run_dir, overwrite_table
+from quotemart.sources.storage import new_run_dir, overwrite_table, table_exists
 from quotemart.sources.tables import read_table
 
 
@@ -52,10 +52,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """The result of all stages over ``documents``."""
+def run(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The result of all stages over ``documents``.
+
+    ``folder`` names the run, on storage that every executor can reach: a run
+    that was given it before goes on after the last stage that ended. Without
+    it the run starts afresh. Each try of a stage is written to a place of its
+    own, so what a stopped one left behind is never read.
+    """
     docs = read_table(spark, tables, "documents")
-    folder = new_run_dir(spark, "corpus")
+    folder = folder or new_run_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        docs = overwrite_table(stage(spark, docs, tables), f"{folder}/{i}")
+        ended = f"{folder}/{i}"
+        if not table_exists(spark, ended):
+            written = new_run_dir(spark, "corpus-stage")
+            overwrite_table(stage(spark, docs, tables), written)
+            spark.range(1).coalesce(1).select(F.lit(written).alias("written")).write.mode("append").parquet(ended)
+        docs = spark.read.parquet(spark.read.parquet(ended).first().written)
     return docs
