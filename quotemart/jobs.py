@@ -62,7 +62,7 @@ def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     out = storage.new_run_dir(spark, "fact_daily_prices")
     path = f"{out}/fact_daily_prices"
-    storage.write_partitioned_by_month(_fact(Tables(spark, base_dir)), path, star.FACT_COLUMNS)
+    refresh.write_fact(_fact(Tables(spark, base_dir)), path)
     return storage.read_partitioned(spark, path, star.FACT_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemart.plans import analytics, checks, landing, staging, star
@@ -27,6 +27,10 @@ from quotemart.sources import storage
 from quotemart.sources.tables import RAW_COLUMNS
 
 STAGING_VIEW = "stg_daily_prices"
+# Tasks that share the rows of a month when it is merged.
+_MONTH_PARTS = 8
+# A bar, led by what its rows are dealt out by.
+_BAR = (storage.TRADE_MONTH, "part", "symbol", "trade_date")
 
 
 @dataclass
@@ -63,7 +67,7 @@ class FactStore:
         return self.spark.read.parquet(self.progress).agg(F.max("watermark")).first()[0]
 
     def _stage(self, fact_rows: DataFrame) -> DataFrame:
-        return storage.overwrite_table(fact_rows.select(*star.FACT_COLUMNS), f"{self.staging}/batch")
+        return storage.overwrite_table(fact_rows.select(*star.BAR_COLUMNS), f"{self.staging}/batch")
 
     def upsert(self, fact_rows: DataFrame) -> int:
         """Merge fact rows loaded after the watermark; returns the rows merged.
@@ -74,25 +78,32 @@ class FactStore:
         """
         self.finish_swap()
         mark = self.watermark()
-        if mark is not None:
-            fact_rows = fact_rows.where(F.col("loaded_at") > F.lit(mark))
-        batch = self._stage(fact_rows)
+        if mark is None:
+            write_fact(fact_rows, self.path)
+            batch = self.read()
+        else:
+            batch = self._stage(fact_rows.where(F.col("loaded_at") > F.lit(mark)))
         merged_rows = batch.count()
         if merged_rows == 0:
             return 0
-        if mark is None:
-            storage.write_partitioned_by_month(batch, self.path, star.FACT_COLUMNS)
-        else:
-            kept = self._touched_by(batch).join(batch.select("price_id"), "price_id", "left_anti")
-            self._swap_in(kept.unionByName(batch))
+        if mark is not None:
+            newer = F.max("is_new").over(Window.partitionBy(*_BAR))
+            self._swap_in(self._with_stored(batch).withColumn("newer", newer).where("is_new = newer"))
         batch.agg(F.max("loaded_at").alias("watermark")).write.mode("append").parquet(self.progress)
         return merged_rows
 
-    def _touched_by(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the batch's months; other months are not read."""
+    def _with_stored(self, batch: DataFrame) -> DataFrame:
+        """The batch (``is_new``) and the stored rows of its months; other months are not read.
+
+        All rows of a bar meet in one task, and so do those of a part of a
+        month. One shuffle therefore serves to merge and to write them.
+        """
         months = [r[0] for r in storage.with_trade_month(batch).select(storage.TRADE_MONTH).distinct().collect()]
-        stored = self.spark.read.parquet(self.path)
-        return stored.where(F.col(storage.TRADE_MONTH).isin(months)).select(*star.FACT_COLUMNS)
+        stored = self.spark.read.parquet(self.path).where(F.col(storage.TRADE_MONTH).isin(months))
+        rows = stored.select(*star.BAR_COLUMNS, F.lit(False).alias("is_new"))
+        rows = storage.with_trade_month(rows.unionByName(batch.withColumn("is_new", F.lit(True))))
+        part = F.pmod(F.xxhash64("symbol"), F.lit(_MONTH_PARTS))
+        return rows.withColumn("part", part).repartition(storage.TRADE_MONTH, "part")
 
     def upsert_from_raw(self, raw: DataFrame, companies: DataFrame) -> int:
         """Upsert the fact rows of a raw landing table.
@@ -112,7 +123,7 @@ class FactStore:
     def _swap_in(self, rows: DataFrame) -> None:
         """Write the merged rows of the touched months to staging, then replace
         those months of the store from the staged files."""
-        storage.write_partitioned_by_month(rows, f"{self.staging}/merged", star.FACT_COLUMNS)
+        storage.write_months(rows, f"{self.staging}/merged", star.BAR_COLUMNS)
         self._note(1)
         self.finish_swap()
 
@@ -125,8 +136,8 @@ class FactStore:
         if not storage.table_exists(self.spark, self.swaps):
             return
         if self.spark.read.parquet(self.swaps).agg(F.sum("step")).first()[0] > 0:
-            staged = storage.read_partitioned(self.spark, f"{self.staging}/merged", star.FACT_COLUMNS)
-            storage.write_partitioned_by_month(staged, self.path, star.FACT_COLUMNS, dynamic=True)
+            staged = self.spark.read.parquet(f"{self.staging}/merged")
+            storage.write_partitioned_by_month(star.complete_fact(staged), self.path, star.FACT_COLUMNS, dynamic=True)
             self._note(-1)
 
     def is_loaded(self) -> bool:
@@ -157,18 +168,17 @@ class FactStore:
         if batch.isEmpty():
             return
         if not storage.table_exists(self.spark, self.path):
-            storage.write_partitioned_by_month(batch, self.path, star.FACT_COLUMNS)
+            write_fact(batch, self.path)
             return
-        order = ["loaded_at", *staging.WINNER_ORDER[1:]]
-        rest = [c for c in star.FACT_COLUMNS if c not in order and c != "price_id"]
-        newest = (
-            self._touched_by(batch)
-            .unionByName(batch)
-            .groupBy("price_id")
-            .agg(F.max(F.struct(*order, *rest)).alias("w"))
-            .select("price_id", *[F.col(f"w.{c}").alias(c) for c in order + rest])
-        )
-        self._swap_in(newest.select(*star.FACT_COLUMNS))
+        order = ["loaded_at", *staging.WINNER_ORDER[1:], "company_key"]
+        newest = self._with_stored(batch).groupBy(*_BAR).agg(F.max(F.struct(*order)).alias("w"))
+        self._swap_in(newest.select("symbol", "trade_date", storage.TRADE_MONTH, "w.*"))
+
+
+def write_fact(fact_rows: DataFrame, path: str) -> None:
+    """Write fact rows by trade month; columns that follow from others are worked out after the shuffle."""
+    bars = storage.lay_by_month(fact_rows.select(*star.BAR_COLUMNS))
+    storage.write_months(star.complete_fact(bars), path, star.FACT_COLUMNS)
 
 
 def build_star(spark: SparkSession, raw: DataFrame, seed: DataFrame, out_dir: str) -> Star:
@@ -182,7 +192,7 @@ def build_star(spark: SparkSession, raw: DataFrame, seed: DataFrame, out_dir: st
     companies = storage.overwrite_table(star.dim_company(seed), f"{out_dir}/dim_company")
     dates = storage.overwrite_table(star.dim_date(stg), f"{out_dir}/dim_date")
     fact_path = f"{out_dir}/fact_daily_prices"
-    storage.write_partitioned_by_month(star.fact_daily_prices(stg, companies), fact_path, star.FACT_COLUMNS)
+    write_fact(star.fact_daily_prices(stg, companies), fact_path)
     fact = storage.read_partitioned(spark, fact_path, star.FACT_COLUMNS)
     return Star(stg, companies, dates, fact)
 

@@ -8,7 +8,7 @@ from ``trade_date`` the same way, which keeps those plans free of joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.arith import percent_half_up
@@ -35,6 +35,19 @@ FACT_COLUMNS = (
     "loaded_at",
 )
 
+# What decides a fact row; its other columns follow from these.
+BAR_COLUMNS = (
+    "company_key",
+    "symbol",
+    "trade_date",
+    "open_price",
+    "high_price",
+    "low_price",
+    "close_price",
+    "volume",
+    "loaded_at",
+)
+
 FACT_SCHEMA = (
     "price_id string, company_key string, date_key string, symbol string, trade_date date,"
     " open_price decimal(18,4), high_price decimal(18,4), low_price decimal(18,4), close_price decimal(18,4),"
@@ -83,6 +96,37 @@ def daily_metrics(bars: DataFrame) -> list:
     ]
 
 
+def _following_columns(bars: DataFrame) -> dict[str, Column]:
+    """The fact columns that follow from BAR_COLUMNS."""
+    keys = {"price_id": surrogate_key("symbol", "trade_date"), "date_key": date_key("trade_date")}
+    names = ("daily_price_change", "daily_return_pct", "daily_range")
+    return keys | dict(zip(names, daily_metrics(bars), strict=True))
+
+
+def complete_fact(bars: DataFrame) -> DataFrame:
+    """Add the fact columns that follow from BAR_COLUMNS.
+
+    Ids and metrics take most of a fact row's room, so rows are best shuffled
+    and staged without them.
+    """
+    return bars.withColumns(_following_columns(bars))
+
+
+def pack_fact(fact: DataFrame) -> DataFrame:
+    """Fact rows as BAR_COLUMNS and ``other``: the remaining columns where they don't follow from these, else NULL."""
+    following = _following_columns(fact)
+    own = F.struct(*following)
+    expected = F.struct(*[column.alias(name) for name, column in following.items()])
+    return fact.select(*BAR_COLUMNS, F.when(~own.eqNullSafe(expected), own).alias("other"))
+
+
+def unpack_fact(packed: DataFrame) -> DataFrame:
+    """The fact columns of packed rows, beside any further ones."""
+    other = F.col("other")
+    following = _following_columns(packed).items()
+    return packed.withColumns({c: F.when(other.isNotNull(), other[c]).otherwise(column) for c, column in following}).drop("other")
+
+
 def fact_daily_prices(stg: DataFrame, companies: DataFrame) -> DataFrame:
     """Fact rows: staged bars with company and date keys and daily metrics.
 
@@ -90,21 +134,8 @@ def fact_daily_prices(stg: DataFrame, companies: DataFrame) -> DataFrame:
     rows with a NULL ``company_key``.
     """
     keys = companies.select("symbol", "company_key").where(F.col("symbol").isNotNull())
-    joined = stg.join(keys, on="symbol", how="left")
-    return joined.select(
-        "price_id",
-        "company_key",
-        date_key("trade_date").alias("date_key"),
-        "symbol",
-        "trade_date",
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "volume",
-        *daily_metrics(joined),
-        "loaded_at",
-    )
+    bars = stg.select(*[c for c in BAR_COLUMNS if c != "company_key"])
+    return complete_fact(bars.join(keys, on="symbol", how="left")).select(*FACT_COLUMNS)
 
 
 def with_sector(facts: DataFrame, companies: DataFrame) -> DataFrame:

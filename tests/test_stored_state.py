@@ -55,6 +55,16 @@ def test_stop_inside_a_swap_loses_no_rows(spark, monkeypatch):
     assert found == {"2025-12-05": 2.0, "2026-01-05": 2.0, "2026-01-06": 3.0, "2026-01-07": 2.0}
 
 
+def test_merges_stage_only_what_decides_a_fact_row(spark):
+    store = FactStore(spark, f"{storage.new_run_dir(spark, 'narrow-test')}/fact")
+    store.upsert(_fact(spark, {"2026-01-05": GOOD, "2026-01-06": GOOD}, "2026-01-10 00:00:00"))
+    later = _fact(spark, {"2026-01-06": GOOD | {"4. close": "3"}}, "2026-01-11 00:00:00")
+    store.upsert(later)
+    for staged in ("batch", "merged"):
+        assert set(spark.read.parquet(f"{store.staging}/{staged}").columns) <= {*star.BAR_COLUMNS, storage.TRADE_MONTH}
+    assert store.read().where("trade_date = '2026-01-06'").collect() == later.collect()
+
+
 def test_one_odd_bar_leaves_the_others(spark):
     bars = staging.stg_daily_prices(_raw(spark, {"2026-01-05": GOOD, "2026-01-06": "closed"})).orderBy("trade_date").collect()
     assert [b.close_price is None for b in bars] == [False, True]
