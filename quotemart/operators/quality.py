@@ -342,12 +342,11 @@ def check_equality(
             out.append(col.alias(c))
         return df.select(*out)
 
-    pa, pb = project(a), project(b)
-    return (
-        pa.subtract(pb)
-        .select(F.lit("a_minus_b").alias("which_diff"), *cols)
-        .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *cols))
-    )
+    # Each table is shuffled once, whatever the direction of the difference.
+    sides = project(a).withColumn("_in_a", F.lit(True)).unionByName(project(b).withColumn("_in_a", F.lit(False)))
+    found = sides.groupBy(*cols).agg(F.bool_or("_in_a").alias("_a"), F.bool_and("_in_a").alias("_only_a"))
+    which = F.when(F.col("_a"), F.lit("a_minus_b")).otherwise(F.lit("b_minus_a"))
+    return found.where(F.col("_a") == F.col("_only_a")).select(which.alias("which_diff"), *cols)
 
 
 def check_recency(

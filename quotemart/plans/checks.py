@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotemart.operators import quality as q
+from quotemart.plans import star
 
 # Request outcomes the poller may log.
 ACCEPTED_OUTCOMES = (
@@ -114,7 +115,9 @@ def check_cardinality_symbols(raw: DataFrame, fetch_log: DataFrame) -> DataFrame
 
 
 def check_equality_incremental(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    return q.check_equality(incremental, rebuilt)
+    """All columns are compared; those that follow from others needn't be shuffled for it."""
+    differing = q.check_equality(star.pack_fact(incremental), star.pack_fact(rebuilt))
+    return star.unpack_fact(differing).select("which_diff", *star.FACT_COLUMNS)
 
 
 def check_recency_symbols(raw: DataFrame, as_of: str = RECENCY_AS_OF) -> DataFrame:

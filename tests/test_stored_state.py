@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemart import jobs
 from quotemart.functions.urls import url_parameter
 from quotemart.operators.tables import column_values
-from quotemart.plans import landing, reports, staging, star
+from quotemart.plans import checks, landing, reports, staging, star
 from quotemart.plans.refresh import FactStore
 from quotemart.sources import storage
 from quotemart.sources.tables import RESPONSES, Tables, table_path
@@ -65,6 +65,15 @@ def test_merges_stage_only_what_decides_a_fact_row(spark):
     assert store.read().where("trade_date = '2026-01-06'").collect() == later.collect()
 
 
+def test_facts_that_differ_only_in_a_worked_out_column_are_found(spark):
+    fact = _fact(spark, {"2026-01-05": GOOD, "2026-01-06": GOOD}, "2026-01-10 00:00:00")
+    wrong = fact.withColumn("daily_range", F.when(F.col("trade_date") != "2026-01-05", F.col("daily_range")))
+    found = {(r.which_diff, str(r.trade_date), r.daily_range and int(r.daily_range)) for r in checks.check_equality_incremental(wrong, fact).collect()}
+    assert found == {("a_minus_b", "2026-01-05", None), ("b_minus_a", "2026-01-05", 1)}
+    plan = checks.check_equality_incremental(wrong, fact)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" not in plan  # one shuffle of each table serves both directions
+
+
 def test_one_odd_bar_leaves_the_others(spark):
     bars = staging.stg_daily_prices(_raw(spark, {"2026-01-05": GOOD, "2026-01-06": "closed"})).orderBy("trade_date").collect()
     assert [b.close_price is None for b in bars] == [False, True]
