@@ -256,8 +256,9 @@ def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correlated_peers(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = _written_stg(spark, base_dir, "correlated_peers")  # its symbols are counted first
-    return risk.correlated_peers(reports.close_to_close_returns(stg))
+    closes = _stg(Tables(spark, base_dir)).select("symbol", "trade_date", "close_price")
+    closes = storage.overwrite_table(closes, f"{storage.new_run_dir(spark, 'correlated_peers')}/closes")  # symbols are counted first
+    return risk.correlated_peers(reports.close_to_close_returns(closes))
 
 
 def minimum_variance_sectors(spark: SparkSession, base_dir: str) -> DataFrame:

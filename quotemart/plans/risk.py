@@ -1,12 +1,17 @@
 """How risky it is to hold stocks: falls below a peak, stocks that move together, and the calmest mix of sectors.
 
 Correlations compare every pair of stocks. Their returns are laid out as
-blocks of days by stocks, and each task multiplies two blocks, so the work is
-spread over pairs of blocks and no row is made for a pair of stocks and a day.
+blocks of days by stocks, and blocks are multiplied with each other, so no row
+is made for a pair of stocks and a day. Each task takes two groups of blocks:
+a stock's returns, packed to a few bytes a day, are sent once for every group,
+not for every block.
 """
 
 from __future__ import annotations
 
+import itertools
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,6 +25,9 @@ from quotemart.plans.star import STAR_CTES
 PEERS = 5
 # Stocks in a block; two blocks of ten years of returns take about 20 MB.
 BLOCK_SYMBOLS = 256
+# Blocks that are sent to a task together, and groups of blocks that keep small tables spread over tasks.
+_GROUP_BLOCKS = 8
+_LEAST_GROUPS = 8
 _RETURN_UNITS = 10_000  # a return in percent has four places
 _PEER_SCHEMA = "symbol string, peer_symbol string, correlation double, shared_days bigint"
 _WEIGHT_SCHEMA = "sector string, weight double, portfolio_volatility_pct double"
@@ -56,6 +64,40 @@ def drawdown_episodes(stg: DataFrame) -> DataFrame:
     )
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Doubles as compressed bytes; those of the same place stand together, as they are alike for whole numbers."""
+    return zlib.compress(np.asarray(numbers, dtype="<f8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<f8").ravel()
+
+
+def _pack_stocks(batches):
+    """Stocks with their days, as steps from one to the next, and returns packed."""
+    for stocks in batches:
+        days, returns = [], []
+        for own_days, own_returns in zip(stocks["days"], stocks["returns"], strict=True):
+            order = np.argsort(own_days)
+            days.append(pack_numbers(np.diff(own_days[order], prepend=0)))
+            returns.append(pack_numbers(own_returns[order]))
+        yield pd.DataFrame({"symbol": stocks["symbol"], "days": days, "returns": returns})
+
+
+def _blocks(packed: pd.DataFrame, block_symbols: int) -> list[pd.DataFrame]:
+    """Packed stocks in blocks, unpacked; both are in order of the symbol."""
+    stocks = packed.sort_values("symbol")[["symbol", "days", "returns"]]
+    stocks["days"] = [np.cumsum(unpack_numbers(own)) for own in stocks["days"]]
+    stocks["returns"] = [unpack_numbers(own) for own in stocks["returns"]]
+    return [stocks.iloc[i : i + block_symbols] for i in range(0, len(stocks), block_symbols)]
+
+
+def n_groups(n_symbols: int, block_symbols: int = BLOCK_SYMBOLS) -> int:
+    """Groups of blocks that so many stocks are dealt into."""
+    blocks = max(1, -(-n_symbols // block_symbols))
+    return max(min(blocks, _LEAST_GROUPS), -(-blocks // _GROUP_BLOCKS))
+
+
 def _by_day(stocks: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Returns of the stocks as days by stocks, 0 where there is none, and where there is one."""
     values, known = np.zeros((len(days), len(stocks))), np.zeros((len(days), len(stocks)))
@@ -104,24 +146,30 @@ def correlated_peers(
     units = (F.col("return_pct") * _RETURN_UNITS).cast("double")
     stocks = known.groupBy("symbol").agg(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), units.alias("r"))).alias("own"))
     stocks = stocks.select("symbol", F.col("own.day").alias("days"), F.col("own.r").alias("returns"))
-    n_blocks = max(1, -(-returns.select("symbol").distinct().count() // block_symbols))
-    block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    dealt = stocks.withColumn("block", block).withColumn("other", others)
-    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    stocks = stocks.mapInPandas(_pack_stocks, "symbol string, days binary, returns binary")
+    groups = n_groups(returns.select("symbol").distinct().count(), block_symbols)
+    others = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    dealt = stocks.withColumn("own", F.pmod(F.xxhash64("symbol"), F.lit(groups)).cast("int")).withColumn("other", others)
+    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("symbol")
-        a, b = rows[rows["block"] == key[0]], rows[rows["block"] == key[1]]
-        if a.empty or b.empty:
-            return pd.DataFrame()
+    def best_of(a: pd.DataFrame, b: pd.DataFrame) -> list[pd.DataFrame]:
+        """The best peers that the stocks of two blocks find in each other."""
         r, n = correlations(a, b)
         r = np.where(n >= least_days, np.round(r, 10), np.nan)
         left, right = a["symbol"].to_numpy(), b["symbol"].to_numpy()
-        if key[0] == key[1]:
+        if a is b:
             np.fill_diagonal(r, np.nan)
-            return _best_peers(left, right, r, n, top)
-        return pd.concat([_best_peers(left, right, r, n, top), _best_peers(right, left, r.T, n.T, top)])
+            return [_best_peers(left, right, r, n, top)]
+        return [_best_peers(left, right, r, n, top), _best_peers(right, left, r.T, n.T, top)]
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first = _blocks(rows[rows["own"] == key[0]], block_symbols)
+        if key[0] == key[1]:
+            pairs = itertools.combinations_with_replacement(first, 2)
+        else:
+            pairs = itertools.product(first, _blocks(rows[rows["own"] == key[1]], block_symbols))
+        best = [found for a, b in pairs for found in best_of(a, b)]
+        return pd.concat(best) if best else pd.DataFrame()
 
     found = dealt.drop("other").groupBy("low", "high").applyInPandas(compare, _PEER_SCHEMA)
     best = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")

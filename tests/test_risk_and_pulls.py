@@ -68,6 +68,13 @@ def test_peers_equal_plain_correlations(spark, block_symbols):
     assert got == {s: sorted(own)[:3] for s, own in expected.items()}
 
 
+def test_returns_are_sent_to_few_groups(spark):
+    assert [risk.n_groups(n) for n in (0, 256, 257, 1000, 10_000, 60_000)] == [1, 1, 2, 4, 8, 30]
+    numbers = np.array([0, -0.5, 12345, -99999, 1e24])
+    assert risk.unpack_numbers(risk.pack_numbers(numbers)).tolist() == numbers.tolist()
+    assert len(risk.unpack_numbers(risk.pack_numbers(np.array([])))) == 0
+
+
 def test_no_stocks_have_no_peers(spark):
     assert risk.correlated_peers(_returns(spark, {"A": [1.0]}).where("false")).count() == 0
 
