@@ -53,22 +53,26 @@ def moving_average_stats(fact: DataFrame) -> DataFrame:
     and count the volume over 30 rows. All frames are the current row and up
     to n-1 earlier rows of the symbol by trade date.
     """
-    units = _price_units("close_price")
-    w7, w30, w90 = (_rows("symbol", "trade_date", n) for n in (7, 30, 90))
-    return fact.select(
-        "symbol",
-        "trade_date",
-        "close_price",
-        "volume",
-        F.sum(units).over(w7).alias("_s7"),
-        F.count("close_price").over(w7).alias("_n7"),
-        F.sum(units).over(w30).alias("_s30"),
-        F.count("close_price").over(w30).alias("_n30"),
-        F.sum(units).over(w90).alias("_s90"),
-        F.count("close_price").over(w90).alias("_n90"),
-        F.sum("volume").over(w30).alias("_v30"),
-        F.count("volume").over(w30).alias("_m30"),
-    )
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+
+    # A frame's sum is the difference of two running totals, which costs the same for a frame of any length.
+    def total(col):
+        return F.coalesce(F.sum(col.cast("decimal(20,0)")).over(so_far), F.lit(0).cast("decimal(30,0)"))
+
+    totals = {"_s": total(_price_units("close_price")), "_v": total(F.col("volume"))}
+    counts = {"_n": F.count("close_price").over(so_far), "_m": F.count("volume").over(so_far)}
+    rows = fact.select("symbol", "trade_date", "close_price", "volume").withColumns(totals | counts)
+
+    def last(running: str, n: int):
+        return F.col(running) - F.coalesce(F.lag(running, n).over(days), F.lit(0))
+
+    columns = []
+    for n, sums in ((7, [("_s", "_n")]), (30, [("_s", "_n"), ("_v", "_m")]), (90, [("_s", "_n")])):
+        for value, count in sums:
+            known = last(count, n)
+            columns += [F.when(known > 0, last(value, n).cast("long")).alias(f"{value}{n}"), known.alias(f"{count}{n}")]
+    return rows.select("symbol", "trade_date", "close_price", "volume", *columns)
 
 
 MOVING_AVERAGE_COLUMNS = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemart import jobs
 from quotemart.functions.urls import url_parameter
 from quotemart.operators.tables import column_values
-from quotemart.plans import checks, landing, reports, staging, star
+from quotemart.plans import analytics, checks, landing, reports, staging, star
 from quotemart.plans.refresh import FactStore
 from quotemart.sources import storage
 from quotemart.sources.tables import RESPONSES, Tables, table_path
@@ -114,3 +114,17 @@ def test_small_operators(spark):
     returns = [r.return_pct for r in reports.close_to_close_returns(rows).orderBy("trade_date").collect()]
     assert [None if r is None else float(r) for r in returns] == [None, 25.0, None, None, -33.3333]
     assert reports.overnight_gaps(rows).count() == 4
+
+
+def test_moving_averages_cost_the_same_for_long_frames(spark):
+    rows = [("A", i, None if i % 3 == 0 else i, None if i < 40 else i) for i in range(100)]
+    fact = spark.createDataFrame(rows, "symbol string, i int, c int, volume long")
+    fact = fact.select("symbol", F.date_add(F.lit("2026-01-01"), F.col("i")).alias("trade_date"), F.col("c").cast("decimal(18,4)").alias("close_price"), "volume")
+    stats = analytics.moving_average_stats(fact)
+    for i, r in enumerate(stats.orderBy("trade_date").collect()):
+        for n, total, count in ((7, r._s7, r._n7), (30, r._s30, r._n30), (90, r._s90, r._n90)):
+            known = [c for _, _, c, _ in rows[max(0, i - n + 1) : i + 1] if c is not None]
+            assert (total, count) == (10_000 * sum(known) if known else None, len(known))
+        volumes = [v for *_, v in rows[max(0, i - 29) : i + 1] if v is not None]
+        assert (r._v30, r._m30) == (sum(volumes) if volumes else None, len(volumes))
+    assert "-89" not in stats._jdf.queryExecution().optimizedPlan().toString()
