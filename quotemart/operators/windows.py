@@ -2,17 +2,17 @@
 
 A window such as "the current and 29 previous rows of the sector" puts a
 whole sector into one task, and one sector may hold a third of all rows. This
-module numbers the rows of each partition in order, cuts the sequence into
-chunks of bounded size and copies the few rows a frame needs across each
-chunk edge (the last ``lookback`` rows into the next chunk). A window over
-``(partition, chunk)`` then gives the same values as the window over the
-whole partition, and every task holds at most ``chunk_rows + lookback`` rows.
-
-Numbering needs a coarse, monotone part of the order (``split_by``, for
-example the trade date): rows are counted per (partition, split value) in a
-small aggregate, a running sum over that aggregate gives each split value its
-offset, and a row's sequence number is its offset plus its rank inside its
-split value.
+module cuts each partition, in order, into chunks of bounded size and copies
+the few rows a frame needs across each chunk edge (at least the last
+``lookback`` rows before it). A window over ``(partition, chunk)`` then gives
+the same values as the window over the whole partition.
+
+Chunks begin where a coarse, monotone part of the order changes
+(``split_by``, for example the trade date): rows are counted per (partition,
+split value) in a small aggregate, and a running sum over it says where the
+chunks begin. There are so few of them that every task can look up its rows'
+chunks by itself, so rows are shuffled only once, to their chunk. A task holds
+at most ``chunk_rows + lookback`` rows and those of two split values.
 
 ``with_neighbour`` only needs the next or previous row, so it does without
 numbers: rows are dealt into ranges of their order, and one row of each range
@@ -44,41 +44,42 @@ def split_ordered_partitions(
     lookback: int = 0,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Add ``_seq`` (1-based position in the partition), ``_chunk`` and ``_is_copy``.
+    """Add ``_chunk``, ``_is_copy`` and ``_seq`` (1-based position in the chunk, copies included).
 
-    Rows are ordered by ``split_by`` and then ``order_within``. Copies of edge
-    rows carry ``_is_copy`` = true and must be dropped after the window.
-    NULL partition keys form their own partition.
+    Rows are ordered by ``split_by``, NULL first, and then ``order_within``.
+    Copies of edge rows carry ``_is_copy`` = true and must be dropped after the
+    window. NULL partition keys form their own partition.
     """
     if chunk_rows <= lookback:
         raise ValueError("chunk_rows must exceed lookback")
     parts = _names(partition_by)
-    counts = df.groupBy(*parts, split_by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*parts).orderBy(split_by).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o_{c}") for c in parts],
-        F.col(split_by).alias("_o_split"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    keys = [f"_o_{c}" for c in parts]
+    counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(parts, keys, strict=True)], F.col(split_by).alias("_start")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    # A plain join: adaptive execution broadcasts the offsets once their
-    # measured size is known to be small; otherwise the shuffle by
-    # (partition, split value) is the one the ranking window below needs.
-    # Checking the size up front would compute the whole input twice.
-    cond = [df[c].eqNullSafe(offsets[f"_o_{c}"]) for c in parts] + [
-        df[split_by] == offsets["_o_split"]
-    ]
-    numbered = df.join(offsets, cond, "inner").drop(*[f"_o_{c}" for c in parts], "_o_split")
-    rank_in_split = F.row_number().over(Window.partitionBy(*parts, split_by).orderBy(*order_within))
-    numbered = numbered.withColumn(SEQ, F.col("_offset") + rank_in_split).drop("_offset")
-    zero_based = F.col(SEQ) - 1
-    own = F.floor(zero_based / F.lit(chunk_rows)).cast("long")
-    within = zero_based - own * F.lit(chunk_rows)
-    targets = F.array(own)
-    if lookback:
-        targets = F.when(within >= chunk_rows - lookback, F.array_append(targets, own + 1)).otherwise(targets)
-    return numbered.withColumn("_own_chunk", own).withColumn(CHUNK, F.explode(targets)).withColumn(
-        IS_COPY, F.col(CHUNK) != F.col("_own_chunk")
-    ).drop("_own_chunk")
+    ordered = Window.partitionBy(*keys).orderBy("_start")
+    before = F.coalesce(F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # The last split value with at least ``lookback`` rows between its first row and the chunk's; NULL for the very first rows.
+    reach = Window.partitionBy(*keys).orderBy("_before").rangeBetween(Window.unboundedPreceding, -lookback)
+    number = F.floor(F.col("_before") / F.lit(chunk_rows)).cast("long")
+    starts = (
+        counts.withColumn("_before", before)
+        .withColumns({"_from": F.max("_start").over(reach), "_number": number})
+        .withColumn("_previous", F.lag("_number").over(ordered))
+        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("_number")))
+        .select(*keys, "_number", "_from", "_start", F.lead("_start").over(ordered).alias("_end"))
+    )
+    # A partition that is one chunk needs no entry, which leaves at most two for every ``chunk_rows`` rows.
+    starts = starts.where((F.col("_number") > 0) | F.col("_end").isNotNull())
+
+    def is_before(edge: str) -> Column:
+        return F.col(edge).isNotNull() & F.coalesce(F.col(split_by) < F.col(edge), F.lit(True))
+
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(parts, keys, strict=True)]
+    chunks = df.join(F.broadcast(starts), [*same, ~is_before("_from"), F.col("_end").isNull() | is_before("_end")], "left")
+    chunks = chunks.withColumns({CHUNK: F.coalesce("_number", F.lit(0)), IS_COPY: is_before("_start")})
+    position = F.row_number().over(Window.partitionBy(*parts, CHUNK).orderBy(split_by, *order_within))
+    return chunks.select(*df.columns, position.alias(SEQ), CHUNK, IS_COPY)
 
 
 def chunk_window(partition_by) -> Window:

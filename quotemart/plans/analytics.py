@@ -31,6 +31,7 @@ from quotemart.plans.star import with_sector
 
 PRICE_UNITS = 10_000  # a decimal(18,4) price in integer ten-thousandths
 TRADING_DAYS_PER_YEAR = 252
+_HALF = 2**32  # what the upper half of a long counts in
 
 
 def _rows(partition, order, n: int) -> Window:
@@ -57,12 +58,14 @@ def moving_average_stats(fact: DataFrame) -> DataFrame:
     so_far = days.rowsBetween(Window.unboundedPreceding, 0)
 
     # A frame's sum is the difference of two running totals, which costs the same for a frame of any length.
-    def total(col):
-        return F.coalesce(F.sum(col.cast("decimal(20,0)")).over(so_far), F.lit(0).cast("decimal(30,0)"))
+    # The upper and lower half of each number have totals of their own, so that none outgrows a long.
+    def totals(name: str, value) -> dict:
+        halves = {"high": F.shiftright(value, 32), "low": value.bitwiseAND(F.lit(_HALF - 1))}
+        return {f"{name}_{half}": F.coalesce(F.sum(part).over(so_far), F.lit(0)) for half, part in halves.items()}
 
-    totals = {"_s": total(_price_units("close_price")), "_v": total(F.col("volume"))}
+    rows = fact.select("symbol", "trade_date", "close_price", "volume", _price_units("close_price").alias("_units"))
     counts = {"_n": F.count("close_price").over(so_far), "_m": F.count("volume").over(so_far)}
-    rows = fact.select("symbol", "trade_date", "close_price", "volume").withColumns(totals | counts)
+    rows = rows.withColumns(totals("_s", F.col("_units")) | totals("_v", F.col("volume")) | counts)
 
     def last(running: str, n: int):
         return F.col(running) - F.coalesce(F.lag(running, n).over(days), F.lit(0))
@@ -71,7 +74,8 @@ def moving_average_stats(fact: DataFrame) -> DataFrame:
     for n, sums in ((7, [("_s", "_n")]), (30, [("_s", "_n"), ("_v", "_m")]), (90, [("_s", "_n")])):
         for value, count in sums:
             known = last(count, n)
-            columns += [F.when(known > 0, last(value, n).cast("long")).alias(f"{value}{n}"), known.alias(f"{count}{n}")]
+            total = last(f"{value}_high", n) * F.lit(_HALF) + last(f"{value}_low", n)
+            columns += [F.when(known > 0, total).alias(f"{value}{n}"), known.alias(f"{count}{n}")]
     return rows.select("symbol", "trade_date", "close_price", "volume", *columns)
 
 

@@ -198,7 +198,13 @@ def build_star(spark: SparkSession, raw: DataFrame, seed: DataFrame, out_dir: st
 
 
 def build_analytics(fact: DataFrame, companies: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """The three analytics tables over a published fact, each overwritten."""
+    """The three analytics tables over a published fact, each overwritten.
+
+    Few companies of a long list may have bars. Those are written first, so
+    that the fact needn't be shuffled to find their sectors.
+    """
+    traded = companies.join(fact.select("company_key").distinct(), "company_key", "left_semi")
+    companies = storage.overwrite_table(traded, f"{out_dir}/traded_companies")
     return {
         "analytics_moving_averages": storage.overwrite_table(
             analytics.analytics_moving_averages(fact), f"{out_dir}/analytics_moving_averages"

@@ -2,12 +2,15 @@
 
 import json
 import os
+from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotemart import jobs
 from quotemart.functions.urls import url_parameter
 from quotemart.operators.tables import column_values
+from quotemart.operators.windows import chunk_window, drop_copies, split_ordered_partitions
 from quotemart.plans import analytics, checks, landing, reports, staging, star
 from quotemart.plans.refresh import FactStore
 from quotemart.sources import storage
@@ -128,3 +131,18 @@ def test_moving_averages_cost_the_same_for_long_frames(spark):
         volumes = [v for *_, v in rows[max(0, i - 29) : i + 1] if v is not None]
         assert (r._v30, r._m30) == (sum(volumes) if volumes else None, len(volumes))
     assert "-89" not in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_looked_up_in_their_chunks_and_shuffled_once(spark):
+    # Days of very different length, and rows without a day, in chunks of every size.
+    sizes = [1, 0, 9, 2, 30, 1, 1, 1, 4, 0, 17, 3]
+    rows = [("A", None if d == 0 else f"2026-01-{d + 1:02}", i, (d * 7 + i * 3) % 11) for d, n in enumerate(sizes) for i in range(n)]
+    rows += [(None, "2026-01-01", i, i) for i in range(8)]
+    df = spark.createDataFrame(rows, "p string, d string, s int, r int")
+    last = Window.partitionBy("p").orderBy("d", "s").rowsBetween(-4, 0)
+    expected = df.withColumn("held", F.collect_list("r").over(last)).collect()
+    for chunk_rows in (5, 7, 20, 1000):
+        split = split_ordered_partitions(df, "p", "d", [F.col("s")], lookback=4, chunk_rows=chunk_rows)
+        held = F.collect_list("r").over(chunk_window("p").rowsBetween(-4, 0))
+        assert Counter(map(str, drop_copies(split.withColumn("held", held)).collect())) == Counter(map(str, expected))
+        assert "SortMergeJoin" not in split._jdf.queryExecution().sparkPlan().toString()
